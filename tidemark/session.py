@@ -10,7 +10,12 @@ from pyspark.sql import SparkSession
 _local_roots: dict[str, str] = {}
 
 
-def build_session(app_name: str = "tidemark", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "tidemark",
+    master: str | None = None,
+    shuffle_partitions: int | None = None,
+    extra: dict[str, str] | None = None,
+) -> SparkSession:
     """A session configured for the lake: UTC clock, ANSI casts, adaptive plans.
 
     Adaptive execution coalesces small shuffles, splits skewed join
@@ -32,6 +37,8 @@ def build_session(app_name: str = "tidemark", master: str | None = None, shuffle
         b = b.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for k, v in (extra or {}).items():
+        b = b.config(k, v)
     return b.getOrCreate()
 
 
