@@ -49,12 +49,13 @@ def close_attempts(spark: SparkSession, lake: Lake, outcomes: DataFrame, now: da
 
     Outcomes for attempts that are not RUNNING change nothing. A call in which
     no outcome matches a RUNNING attempt fails and leaves the ledger as it was.
+    The closing rows are checkpointed before the append, so the refused
+    outcomes, computed against them, do not change once the ledger grows.
     """
     current = current_attempts(spark, lake)
     closed, refused = closing_rows(current, outcomes, now)
     closed = materialize(closed)
     if closed.isEmpty():
         raise NoRunningAttemptError("no outcome matches a RUNNING attempt")
-    refused = materialize(refused)
     append_table(closed.withColumn("recorded_at", lit_timestamp(now)), lake.attempts)
     return refused

@@ -113,18 +113,17 @@ def verify_gold(
         silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
     if published is None:
         published = scan_serving_table(spark, lake.gold_table)
-    expected = materialize(finalize_gold(zone_partials(silver)).select(*GOLD_COLUMNS))
-    if expected.isEmpty():
-        raise EmptySilverError("silver yields no gold groups")
+    expected = finalize_gold(zone_partials(silver)).select(*GOLD_COLUMNS)
     summary = materialize(reconcile_summary(expected, published))
-    verdict = check_reconciliation(summary)
+    row = summary.first()
+    if row["expected_groups"] == 0:
+        raise EmptySilverError("silver yields no gold groups")
     passed = (F.col("expected_groups") > 0) & (F.col("mismatches") == 0)
     result = summary.select("expected_groups", "actual_groups", "mismatches", passed.alias("passed"))
-    row = result.first()
-    if not row["passed"]:
+    if row["mismatches"] > 0:
         sample = mismatch_sample(reconcile_mismatches(expected, published), sample_size).collect()
         for r in sample:
             log.warning("gold mismatch: %s", r.asDict())
         if raise_on_failure:
-            require(verdict, "verify_gold")
+            require(check_reconciliation(summary), "verify_gold")
     return result
