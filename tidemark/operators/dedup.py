@@ -53,7 +53,7 @@ def _known_in_batch(silver: DataFrame, batch_ids: DataFrame, batch_rows: int | N
     """
     ids = silver.select("event_id")
     if batch_rows is not None and batch_rows <= limit:
-        return ids.join(F.broadcast(batch_ids), "event_id", "left_semi").distinct(), True
+        return ids.join(F.broadcast(batch_ids), "event_id", "left_semi"), True
     return ids, False
 
 
@@ -70,7 +70,7 @@ def new_events(
     (an ingest run counts it anyway); it selects the broadcast plan for small
     batches. Silver is never pruned by date: a repeated id may carry another.
     """
-    batch_ids = dedup.select("event_id").distinct()
+    batch_ids = dedup.select("event_id")
     known, small = _known_in_batch(silver, batch_ids, batch_rows, broadcast_rows)
     right = F.broadcast(known) if small else known
     kept = dedup.join(right, "event_id", "left_anti")

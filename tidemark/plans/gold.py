@@ -50,6 +50,10 @@ def _state_schema() -> T.StructType:
 
 STATE_SCHEMA = _state_schema()
 
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType(), True) for c in ("expected_groups", "actual_groups", "mismatches")]
+)
+
 
 def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return scan_partitioned_parquet(spark, lake.gold, GOLD_SCHEMA).select(*GOLD_COLUMNS)
@@ -114,10 +118,10 @@ def verify_gold(
     if published is None:
         published = scan_serving_table(spark, lake.gold_table)
     expected = finalize_gold(zone_partials(silver)).select(*GOLD_COLUMNS)
-    summary = materialize(reconcile_summary(expected, published))
-    row = summary.first()
+    row = reconcile_summary(expected, published).first()
     if row["expected_groups"] == 0:
         raise EmptySilverError("silver yields no gold groups")
+    summary = spark.createDataFrame([tuple(row)], SUMMARY_SCHEMA)
     passed = (F.col("expected_groups") > 0) & (F.col("mismatches") == 0)
     result = summary.select("expected_groups", "actual_groups", "mismatches", passed.alias("passed"))
     if row["mismatches"] > 0:

@@ -53,7 +53,6 @@ class IngestRun:
         batch_id: str,
         now: datetime,
         broadcast_rows: int = BROADCAST_ID_ROWS,
-        keep_new_rows: bool = False,
     ):
         self.spark = spark
         self.lake = lake
@@ -61,7 +60,6 @@ class IngestRun:
         self.batch_id = batch_id
         self.now = now
         self.broadcast_rows = broadcast_rows
-        self.keep_new_rows = keep_new_rows
         self.counts: BatchCounts | None = None
         self.new_rows: DataFrame | None = None
 
@@ -71,25 +69,25 @@ class IngestRun:
         classified = derive_event_date(classify(enforce_types(self.lines)))
         self.classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         valid = self.classified.filter("is_valid")
-        self.dedup = dedup_batch(valid)
         head = self.classified.agg(
             F.count(F.lit(1)).alias("bronze"),
             F.count_if("is_valid").alias("valid"),
             F.count_if(~F.col("is_valid")).alias("invalid"),
         ).first()
-        dedup_n = self.dedup.count()
         if head["bronze"] != head["valid"] + head["invalid"]:
             raise GateFailedError(
                 f"check_classification failed for {self.batch_id}: bronze {head['bronze']} != "
                 f"valid {head['valid']} + invalid {head['invalid']}"
             )
+        # One batch's rows are bounded by the batch, so its deduplicated and
+        # new rows are fixed once in the shared folder: the Silver append then
+        # writes exactly the rows counted here, never re-reading Silver.
+        self.dedup = materialize(dedup_batch(valid))
         silver = scan_partitioned_parquet(self.spark, self.lake.silver, SILVER_SCHEMA)
-        new = new_events(self.dedup, silver, self.now, batch_rows=dedup_n, broadcast_rows=self.broadcast_rows)
-        new = new.select(*SILVER_COLUMNS)
-        if self.keep_new_rows:
-            new = materialize(new)
-        self.new_rows = new
-        self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], dedup_n, new.count())
+        # The valid count bounds the deduplicated count, so it decides the plan.
+        new = new_events(self.dedup, silver, self.now, batch_rows=head["valid"], broadcast_rows=self.broadcast_rows)
+        self.new_rows = materialize(new.select(*SILVER_COLUMNS))
+        self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], self.dedup.count(), self.new_rows.count())
         return self.counts
 
     def write_silver(self) -> int:

@@ -22,7 +22,6 @@ from tidemark.operators.ledger import (
     check_audit,
     completed_batches,
     discover_batches,
-    next_batch,
     parse_batch_path,
     pending_batches,
 )
@@ -56,10 +55,20 @@ def pending(spark: SparkSession, lake: Lake, landing) -> DataFrame:
 
 
 def choose_batch(spark: SparkSession, lake: Lake, landing, path: str | None) -> tuple[str, str]:
-    """The (path, batch id) to run: the given path, or the newest pending one."""
+    """The (path, batch id) to run: the given path, or the newest pending one.
+
+    The newest pending batch is found with one top-1 query; only when there is
+    none does a second query tell an idle lake from an empty landing folder.
+    """
     if path is None:
-        row = next_batch(pending(spark, lake, landing)).first()
-        return row["path"], row["batch_id"]
+        listing = landing.listing()
+        discovered = discover_batches(listing, landing.prefix, require=False)
+        completed = completed_batches(current_attempts(spark, lake), read_audit(spark, lake))
+        top = pending_batches(discovered, completed).orderBy(F.col("batch_id").desc(), F.col("path").desc()).limit(1).collect()
+        if not top:
+            discover_batches(listing, landing.prefix, require=True)
+            raise NothingPendingError("no pending batch")
+        return top[0]["path"], top[0]["batch_id"]
     parsed = parse_batch_path(spark.createDataFrame([(path,)], "path string"), landing.prefix).first()
     if not parsed["accepted"]:
         raise ValueError(f"not a batch path: {path!r}: {parsed['error']}")

@@ -34,7 +34,7 @@ from tidemark.plans import process as process_jobs
 from tidemark.plans.landing import TableLanding
 from tidemark.session import new_run_folder
 from tidemark.sources import catalog, jsonl, parquet
-from tidemark.tables import Tables
+from tidemark.tables import Tables, spread
 
 # Pinned clock of table runs: the end of the tables' period.
 CLOCK = datetime(2026, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
@@ -46,7 +46,7 @@ _TYPED_KEYED = ["source_file", "line_no"] + EVENT_FIELDS
 
 
 def _typed(t: Tables) -> DataFrame:
-    return quality.enforce_types(t.trip_events)
+    return quality.enforce_types(spread(t.trip_events))
 
 
 def _classified(t: Tables) -> DataFrame:
@@ -521,7 +521,7 @@ def refresh_gold_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     _seed(t, lake)
     gold_jobs.refresh_gold(spark, lake)
     path = _newest_file(t)
-    run = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK, keep_new_rows=True)
+    run = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK)
     run.prepare()
     run.write_silver()
     gold_jobs.refresh_gold_for_rows(spark, lake, run.new_rows)
