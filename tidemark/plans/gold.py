@@ -20,7 +20,12 @@ from tidemark.operators.gates import check_reconciliation, require
 from tidemark.operators.metrics import PARTIAL_COLUMNS, finalize_gold, merge_partials, zone_partials
 from tidemark.operators.reconcile import mismatch_sample, reconcile_mismatches, reconcile_summary
 from tidemark.sources.catalog import materialize, publish_gold, scan_serving_table
-from tidemark.sources.parquet import overwrite_partitioned, overwrite_touched_partitions, scan_partitioned_parquet
+from tidemark.sources.parquet import (
+    overwrite_gold,
+    overwrite_partitioned,
+    overwrite_touched_partitions,
+    scan_partitioned_parquet,
+)
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +73,9 @@ def refresh_gold(spark: SparkSession, lake: Lake, silver: DataFrame | None = Non
     """
     if silver is None:
         silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
-    overwrite_partitioned(zone_partials(silver), lake.gold_state)
+    overwrite_partitioned(zone_partials(silver), lake.gold_state, rebalance=False)
     state = scan_partitioned_parquet(spark, lake.gold_state, STATE_SCHEMA)
-    overwrite_partitioned(finalize_gold(state).select(*GOLD_COLUMNS), lake.gold)
+    overwrite_gold(finalize_gold(state).select(*GOLD_COLUMNS), lake.gold)
     gold = read_gold(spark, lake)
     publish_gold(gold, lake.serving_gold, lake.gold_table)
     return gold

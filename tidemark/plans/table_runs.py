@@ -382,8 +382,8 @@ def overwrite_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     fresh Gold; no partition of the first survives."""
     t = Tables(spark, tables_dir)
     lake = _lake(spark, "overwrite_gold")
-    parquet.overwrite_partitioned(t.gold_snapshot, lake.gold)
-    parquet.overwrite_partitioned(_gold(t), lake.gold)
+    parquet.overwrite_gold(t.gold_snapshot, lake.gold)
+    parquet.overwrite_gold(_gold(t), lake.gold)
     return gold_jobs.read_gold(spark, lake)
 
 

@@ -55,11 +55,16 @@ def append_silver(df: DataFrame, path: str, rows: int | None = None) -> int:
     return append_partitioned(df.select(*SILVER_COLUMNS), path, "event_date", rows)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
-    """Replace the whole folder: partitions absent from ``df`` are removed too."""
+def overwrite_partitioned(df: DataFrame, path: str, partition_col: str = "event_date", rebalance: bool = True) -> None:
+    """Replace the whole folder: partitions absent from ``df`` are removed too.
+
+    Rows are rebalanced on the partition column unless the caller writes an
+    aggregate, whose small output adaptive execution already coalesces.
+    """
+    if rebalance:
+        df = df.hint("rebalance", partition_col)
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(partition_col)
         .parquet(path)
@@ -69,14 +74,18 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str = "event_
 def overwrite_touched_partitions(df: DataFrame, path: str, partition_col: str = "event_date") -> None:
     """Replace only the partitions whose values occur in ``df``."""
     (
-        df.hint("rebalance", partition_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
+def overwrite_gold(df: DataFrame, path: str) -> None:
+    """Replace all of the Gold folder, partitioned by event date."""
+    overwrite_partitioned(df, path, "event_date", rebalance=False)
+
+
 def quarantine_folder(root: str, batch_id: str) -> str:
     return f"{root.rstrip('/')}/quarantine_batch={batch_id}"
 
