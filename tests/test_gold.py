@@ -101,3 +101,12 @@ def test_gold_totals_and_gate(spark):
     from tidemark.operators.gates import check_gold
 
     assert check_gold(metrics.gold_totals(empty)).first().passed is False
+
+
+def test_large_groups_round_without_overflow(spark):
+    from tidemark.functions import half_up_mean
+
+    n = 50_000
+    df = spark.range(n).select(F.when(F.col("id") % 2 == 0, F.lit(0.01)).otherwise(F.lit(0.0)).cast("decimal(38,6)").alias("v"))
+    row = df.agg(half_up_mean(F.sum("v"), F.count("v")).alias("m")).first()
+    assert row.m == 0.01

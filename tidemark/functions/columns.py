@@ -83,7 +83,7 @@ def half_up_mean(total: Column, n: Column) -> Column:
     """
     cents = F.call_function("div", F.abs(total) * F.lit(200) + n, n * F.lit(2))
     exact = F.signum(total) * cents / F.lit(100.0)
-    fits = F.abs(total) < n * F.lit(10**15)
+    fits = F.abs(total).cast("double") / n < F.lit(1e15)
     approx = F.round(total.cast("double") / n, 2)
     return F.when(n > 0, F.when(fits, exact).otherwise(approx))
 

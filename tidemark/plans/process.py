@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.model import AUDIT_SCHEMA, LANDING_PREFIX, MAX_REASON_CHARS, SILVER_SCHEMA, Lake
-from tidemark.operators.gates import GateFailedError, check_gold, require
+from tidemark.model import AUDIT_SCHEMA, MAX_REASON_CHARS, SILVER_SCHEMA, Lake
+from tidemark.operators.gates import check_gold, require
 from tidemark.operators.ledger import (
     NothingPendingError,
     check_audit,

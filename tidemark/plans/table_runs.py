@@ -19,7 +19,6 @@ from tidemark.functions import batch_id_of
 from tidemark.model import (
     AUDIT_SCHEMA,
     EVENT_FIELDS,
-    GOLD_SCHEMA,
     QUARANTINE_COLUMNS,
     SILVER_COLUMNS,
     SILVER_SCHEMA,

@@ -9,7 +9,6 @@ catalog), it would replace the files at the location instead of appending.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.session import ensure_checkpoint_dir
