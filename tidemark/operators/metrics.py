@@ -170,6 +170,42 @@ def batch_counts(classified: DataFrame, dedup: DataFrame, new_rows: DataFrame |
     )
 
 
+def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) -> DataFrame:
+    """The five per-file counts from one pass over the classified lines.
+
+    Lines are first reduced to one row per (file, event id) holding its line
+    and valid-line counts; a partial aggregation before the shuffle keeps a
+    hot id or file small. Every count follows from that table: lines read
+    are its sum, deduplicated rows are its keys with a valid line, and new
+    rows are those keys whose id Silver lacks (an anti-join on the id). Lines
+    without an id form one key per file and are never valid. Without
+    ``silver``, ``new_records`` is 0.
+    """
+    keys = classified.groupBy("source_file", "event_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("is_valid")).alias("_valid")
+    )
+    per_file = keys.groupBy("source_file").agg(
+        F.sum("_lines").alias("bronze_records"),
+        F.sum("_valid").alias("valid_records"),
+        F.count_if(F.col("_valid") > 0).alias("dedup_records"),
+    )
+    if silver is not None:
+        fresh = keys.filter(F.col("_valid") > 0).join(silver.select("event_id"), "event_id", "left_anti")
+        new = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("new_records"))
+        per_file = per_file.join(new, "source_file", "left")
+    else:
+        per_file = per_file.withColumn("new_records", F.lit(None).cast("long"))
+    return per_file.select(
+        "source_file",
+        batch_id_of("source_file").alias("batch_id"),
+        F.col("bronze_records").cast("long"),
+        F.col("valid_records").cast("long"),
+        (F.col("bronze_records") - F.col("valid_records")).cast("long").alias("invalid_records"),
+        F.col("dedup_records").cast("long"),
+        F.coalesce("new_records", F.lit(0)).cast("long").alias("new_records"),
+    )
+
+
 def approx_batch_counts(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per file counts with an approximate distinct count of valid event ids.
 

@@ -21,7 +21,7 @@ from tidemark.model import AUDIT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, Lake
 from tidemark.operators.dedup import BROADCAST_ID_ROWS, dedup_batch, first_copy_per_event, new_events
 from tidemark.operators.gates import GateFailedError
 from tidemark.operators.ledger import discover_batches
-from tidemark.operators.metrics import audit_record, batch_counts, file_counts
+from tidemark.operators.metrics import audit_record, file_batch_counts, file_counts
 from tidemark.operators.quality import classify, derive_event_date, enforce_types
 from tidemark.sources.catalog import append_audit, materialize
 from tidemark.sources.parquet import (
@@ -157,8 +157,7 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
         lit_timestamp(now).alias("ingestion_timestamp"),
         utc_date("event_timestamp").alias("event_date"),
     )
-    counts = batch_counts(classified, dedup)
-    audit = audit_record(counts, now)
+    audit = audit_record(file_batch_counts(classified), now)
     audit = materialize(audit)
     append_silver(new_rows, lake.silver)
     rejected = classified.filter(~F.col("is_valid")).withColumn("quarantine_batch", F.col("file_batch_id"))

@@ -166,8 +166,7 @@ def duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read, valid, invalid, deduplicated and new lines per file."""
     t = Tables(spark, tables_dir)
-    dedup = _dedup(t)
-    return metrics.batch_counts(_classified(t), dedup, dd.new_events(dedup, t.silver_trips, CLOCK))
+    return metrics.file_batch_counts(_classified(t), t.silver_trips)
 
 
 def approx_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,13 +177,13 @@ def approx_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit row of every landed file."""
     t = Tables(spark, tables_dir)
-    return metrics.audit_record(metrics.batch_counts(_classified(t), _dedup(t)), CLOCK)
+    return metrics.audit_record(metrics.file_batch_counts(_classified(t)), CLOCK)
 
 
 def check_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: every line classified exactly once."""
     t = Tables(spark, tables_dir)
-    return gates.check_classification(metrics.batch_counts(_classified(t), _dedup(t)))
+    return gates.check_classification(metrics.file_batch_counts(_classified(t)))
 
 
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
