@@ -129,6 +129,8 @@ def test_process_batch_records_success(spark, scratch):
 
 
 class BrokenLanding(TableLanding):
+    """A landing whose storage fails; the error is made up for the test."""
+
     def lines(self, paths):
         raise RuntimeError("landing storage is unreachable " + "!" * 5000)
 
