@@ -114,14 +114,20 @@ class IngestRun:
         append_audit(row, self.lake.audit, self.lake.audit_table)
         return row
 
+    def release(self) -> None:
+        """Drop the cached classified lines of this run."""
+        if getattr(self, "classified", None) is not None:
+            self.classified.unpersist()
+
     def run(self) -> DataFrame:
         """All steps in order; returns the audit row."""
-        self.prepare()
-        self.write_silver()
-        self.write_quarantine()
-        row = self.write_audit()
-        self.classified.unpersist()
-        return row
+        try:
+            self.prepare()
+            self.write_silver()
+            self.write_quarantine()
+            return self.write_audit()
+        finally:
+            self.release()
 
 
 def ingest_batch(spark: SparkSession, lake: Lake, lines: DataFrame, batch_id: str, now: datetime) -> DataFrame:

@@ -480,6 +480,7 @@ def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK)
     first.prepare()
     first.write_silver()
+    first.release()
     later = CLOCK + timedelta(hours=1)
     ingest_jobs.ingest_batch(spark, lake, _file_lines(t, path), _stem(path), later)
     stored = parquet.scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
@@ -522,6 +523,7 @@ def refresh_gold_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK)
     run.prepare()
     run.write_silver()
+    run.release()
     gold_jobs.refresh_gold_for_rows(spark, lake, run.new_rows)
     return gold_jobs.read_gold(spark, lake)
 
