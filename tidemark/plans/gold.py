@@ -89,9 +89,10 @@ def refresh_gold_for_rows(spark: SparkSession, lake: Lake, new_rows: DataFrame)
     their own date however old it is. Returns the touched dates.
     """
     delta = zone_partials(new_rows)
-    dates = sorted(r.event_date for r in delta.select("event_date").distinct().collect() if r.event_date is not None)
-    has_null = delta.filter(F.col("event_date").isNull()).limit(1).count() > 0
-    if not dates and not has_null:
+    touched = [r.event_date for r in delta.select("event_date").distinct().collect()]
+    dates = sorted(d for d in touched if d is not None)
+    has_null = len(dates) < len(touched)
+    if not touched:
         return []
     in_dates = F.col("event_date").isin(dates) if dates else F.lit(False)
     if has_null:
