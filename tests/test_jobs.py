@@ -170,3 +170,16 @@ def test_folder_landing_matches_table_landing(spark, scratch):
     a = folder.lines([path]).select(*cols)
     b = TableLanding(t.batch_files, t.trip_events).lines([path]).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_explicit_path_reruns_a_completed_batch(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    lake = Lake.at(scratch, "explicit_")
+    seeded(spark, t, lake)
+    landing = TableLanding(t.batch_files, t.trip_events)
+    first = process.process_batch(spark, lake, landing, NOW).first()
+    path = ledger.discover_batches(t.batch_files).filter(F.col("batch_id") == first.batch_id).first().path
+    again = process.process_batch(spark, lake, landing, NOW + timedelta(minutes=5), path=path).first()
+    assert (again.batch_id, again.status) == (first.batch_id, "SUCCESS")
+    attempts = attempt_log.current_attempts(spark, lake).filter(F.col("batch_id") == first.batch_id)
+    assert attempts.filter(F.col("status") == "SUCCESS").count() >= 2
