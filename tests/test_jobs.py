@@ -183,3 +183,16 @@ def test_explicit_path_reruns_a_completed_batch(spark, scratch):
     assert (again.batch_id, again.status) == (first.batch_id, "SUCCESS")
     attempts = attempt_log.current_attempts(spark, lake).filter(F.col("batch_id") == first.batch_id)
     assert attempts.filter(F.col("status") == "SUCCESS").count() >= 2
+
+
+def test_ingesting_a_landed_file_by_path_matches_the_table_run(spark, scratch):
+    t = Tables(spark, data_dir("sf0.001"))
+    by_file, by_table = Lake.at(f"{scratch}/file", "byfile_"), Lake.at(f"{scratch}/table", "bytable_")
+    path = newest(t)
+    jsonl.land_jsonl_batches(t.trip_events.filter(F.col("source_file") == path), by_file.landing)
+    a = ingest.ingest_file(spark, by_file, path, NOW).first()
+    b = ingest.ingest_batch(spark, by_table, TableLanding(t.batch_files, t.trip_events).lines([path]), stem(path), NOW).first()
+    assert a == b
+    assert sorted(silver(spark, by_file).collect(), key=repr) == sorted(silver(spark, by_table).collect(), key=repr)
+    with pytest.raises(ValueError):
+        ingest.ingest_file(spark, by_file, "lake/bronze/trip_events/notes.txt", NOW)

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
-from tidemark.model import AUDIT_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA, Lake
+from tidemark.model import AUDIT_SCHEMA, LANDING_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA, Lake
 from tidemark.operators.dedup import BROADCAST_ID_ROWS, dedup_batch, first_copy_per_event, new_events
 from tidemark.operators.gates import GateFailedError
-from tidemark.operators.ledger import discover_batches
+from tidemark.operators.ledger import discover_batches, parse_batch_path
 from tidemark.operators.metrics import audit_record, file_batch_counts, file_counts
 from tidemark.operators.quality import classify, derive_event_date, enforce_types
 from tidemark.sources.catalog import append_audit, materialize
+from tidemark.sources.jsonl import scan_jsonl_lines
 from tidemark.sources.parquet import (
     append_silver,
     clear_stale_quarantine,
@@ -135,6 +136,19 @@ def ingest_batch(spark: SparkSession, lake: Lake, lines: DataFrame, batch_id: st
     return IngestRun(spark, lake, lines, batch_id, now).run()
 
 
+def ingest_file(spark: SparkSession, lake: Lake, path: str, now: datetime, prefix: str = LANDING_PREFIX) -> DataFrame:
+    """Ingest one landed batch file given by its path relative to the lake root.
+
+    The path must be a valid batch name (see ``parse_batch_path``); the batch
+    id is taken from the file name, not from the events. Returns the audit row.
+    """
+    parsed = parse_batch_path(spark.createDataFrame([(path,)], "path string"), prefix).first()
+    if not parsed["accepted"]:
+        raise ValueError(f"not a batch path: {path!r}: {parsed['error']}")
+    lines = scan_jsonl_lines(spark, [lake.location(path)], root=lake.root)
+    return ingest_batch(spark, lake, lines, parsed["batch_id"], now)
+
+
 def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) -> DataFrame:
     """Ingest every discovered batch in one bulk job, as if one by one in
     ascending batch-id order.
