@@ -81,7 +81,8 @@ def _run_steps(spark: SparkSession, lake: Lake, landing, path: str, batch_id: st
     refresh_gold(spark, lake)
     verify_gold(spark, lake)
     attempts = spark.createDataFrame([(batch_id,)], "batch_id string")
-    require(check_audit(attempts, read_audit(spark, lake)), "check_audit")
+    audit = read_audit(spark, lake).filter(F.col("batch_id") == F.lit(batch_id))
+    require(check_audit(attempts, audit), "check_audit")
     require(check_gold(gold_totals(scan_serving_table(spark, lake.gold_table))), "check_gold")
 
 
