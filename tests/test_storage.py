@@ -137,3 +137,14 @@ def test_register_partitions_lists_every_date(spark, scratch):
 def test_missing_path_error_is_specific(spark, scratch):
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{scratch}/absent")
+
+
+def test_small_scans_are_spread_and_large_ones_kept(spark):
+    from tidemark.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread(small).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores + 3)
+    assert spread(wide).rdd.getNumPartitions() == cores + 3
+    assert sorted(r.id for r in spread(small).collect()) == list(range(100))

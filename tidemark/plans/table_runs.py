@@ -393,6 +393,7 @@ def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     cached = catalog.scan_serving_table(spark, lake.gold_table)
     cached.cache().count()
     catalog.publish_gold(_gold(t), lake.serving_gold, lake.gold_table)
+    cached.unpersist()
     return catalog.scan_serving_table(spark, lake.gold_table)
 
 
