@@ -110,3 +110,25 @@ def test_large_groups_round_without_overflow(spark):
     df = spark.range(n).select(F.when(F.col("id") % 2 == 0, F.lit(0.01)).otherwise(F.lit(0.0)).cast("decimal(38,6)").alias("v"))
     row = df.agg(half_up_mean(F.sum("v"), F.count("v")).alias("m")).first()
     assert row.m == 0.01
+
+
+def test_late_events_count_only_rows_dated_before_their_file(spark):
+    from tidemark.operators import dedup as dd
+    from tidemark.operators import quality
+    from tidemark.model import RAW_LINE_SCHEMA
+
+    def line(n, ts, file="lake/bronze/trip_events/batch_20260110_120000.jsonl"):
+        return (file, n, f"e{n}", ts, "A", "B", "1", "5", "9", "1", None, None, None, None, None)
+
+    rows = [
+        line(1, "2026-01-10T01:00:00Z"),
+        line(2, "2026-01-09T23:59:59Z"),
+        line(3, "2026-01-03T12:00:00+05:30"),
+        line(4, "2026-01-11T00:30:00Z"),
+        line(5, "2026-01-09T10:00:00Z", "lake/bronze/trip_events/batch_20260109_120000.jsonl"),
+    ]
+    typed = quality.enforce_types(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    got = {r.batch_id: r for r in metrics.late_events(dd.dedup_batch(quality.filter_valid(typed))).collect()}
+    assert set(got) == {"batch_20260110_120000"}
+    r = got["batch_20260110_120000"]
+    assert (r.late_events, r.max_days_late, r.earliest_event_date) == (2, 7, date(2026, 1, 3))
