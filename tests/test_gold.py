@@ -132,3 +132,33 @@ def test_late_events_count_only_rows_dated_before_their_file(spark):
     assert set(got) == {"batch_20260110_120000"}
     r = got["batch_20260110_120000"]
     assert (r.late_events, r.max_days_late, r.earliest_event_date) == (2, 7, date(2026, 1, 3))
+
+
+def test_duplicate_report_compares_fields_null_safely(spark):
+    from tidemark.operators import dedup as dd
+    from tidemark.operators import quality
+    from tidemark.model import RAW_LINE_SCHEMA
+
+    def line(n, eid, fare, driver, batch, file="lake/bronze/trip_events/batch_20260110_120000.jsonl"):
+        return (file, n, eid, "2026-01-10T01:00:00Z", "A", "B", "1", "5", fare, "1", None, None, driver, batch, None)
+
+    other = "lake/bronze/trip_events/batch_20260111_120000.jsonl"
+    rows = [
+        line(1, "same", "9", None, "b1"),
+        line(2, "same", "9", None, "b2", other),
+        line(3, "fare", "9", "D1", "b1"),
+        line(4, "fare", "10", "D1", "b1"),
+        line(5, "null", "9", None, "b1"),
+        line(6, "null", "9", "D1", "b1"),
+        line(7, "stored", "9", None, "b1"),
+        line(8, "single", "9", None, "b1"),
+    ]
+    typed = quality.enforce_types(spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+    stored = silver_rows(spark, [(10, "A", 1.0, 1.0, 1)]).withColumn("event_id", F.lit("stored"))
+    got = {r.event_id: (r.copies, r.files, r.in_silver, r.conflicting) for r in dd.duplicate_events(quality.filter_valid(typed), stored).collect()}
+    assert got == {
+        "same": (2, 2, False, False),
+        "fare": (2, 1, False, True),
+        "null": (2, 1, False, True),
+        "stored": (1, 1, True, False),
+    }
