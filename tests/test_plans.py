@@ -51,3 +51,12 @@ def test_gold_aggregates_partially_before_the_shuffle(spark):
     assert p.count("HashAggregate") >= 2
     gold_scan = [line for line in p.splitlines() if "ReadSchema" in line][0]
     assert "payment_method" not in gold_scan and "driver_id" not in gold_scan
+
+
+def test_dedup_keeps_one_row_per_key_before_the_shuffle(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    d = dd.dedup_batch(quality.filter_valid(quality.enforce_types(t.trip_events)))
+    d.count()
+    p = plan(d)
+    exchange = p.index("Exchange")
+    assert "WindowGroupLimit" in p[exchange:], "a partial group limit must run below the exchange"
