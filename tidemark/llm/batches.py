@@ -7,6 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tidemark.session import new_run_folder
 
 CHUNK_BYTES = 8 << 20
 
@@ -25,13 +29,39 @@ def slices(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
 def map_rows(df: DataFrame, fn: Callable[[dict[str, list]], dict[str, list]], schema: str) -> DataFrame:
     """Apply ``fn`` to chunks of rows, given and returned as lists by column name."""
 
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            yield pa.RecordBatch.from_pydict(fn(part.to_pydict()))
+            yield pa.RecordBatch.from_pydict(fn(part.to_pydict()), columns)
 
     return df.mapInArrow(run, schema)
 
 
+def map_text(df: DataFrame, text: str, fn: Callable[[list[str]], list[str]]) -> DataFrame:
+    """Replace the texts of one column, leaving nulls and all other columns as they are."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            at = part.schema.get_field_index(text)
+            old = part.column(at).to_pylist()
+            new = fn([t or "" for t in old])
+            yield part.set_column(at, part.schema.field(at), pa.array([None if t is None else n for t, n in zip(old, new, strict=True)], part.schema.types[at]))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table to the cluster's shared folder and read it back.
+
+    Later steps then depend on files that outlive executors, and Spark knows
+    the table's size when it chooses a join.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the pieces ``flat[start:start + length]`` in the given order."""
     ends = np.cumsum(lengths)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import map_rows
+from tidemark.llm.batches import map_rows, map_text
 from tidemark.llm.chain_field import ChainField
 from tidemark.llm.private_examples import EXAMPLES
 
@@ -223,8 +223,7 @@ def redact_personal_data(docs: DataFrame, text: str = "text", examples: list[str
     """The same rows and columns with personal data replaced by its kind; null texts stay null."""
     labelled = tuple(examples)
 
-    def run(rows: dict[str, list]) -> dict[str, list]:
-        found = personal_spans([t or "" for t in rows[text]], labelled)
-        return rows | {text: [t and redacted(t, a + b) for t, (a, b) in zip(rows[text], found, strict=True)]}
+    def run(texts: list[str]) -> list[str]:
+        return [redacted(t, a + b) for t, (a, b) in zip(texts, personal_spans(texts, labelled), strict=True)]
 
-    return map_rows(docs, run, docs.schema)
+    return map_text(docs, text, run)
