@@ -15,6 +15,7 @@ from tidemark.llm import (
     box_search,
     byte_pairs,
     chat_format,
+    near_copies,
     page_text,
     personal_data,
     source_mix,
@@ -96,3 +97,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, table(spark, folder, "labels"), ~held_out())
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents by the Jaccard similarity of their shingles."""
+    found = near_copies.group_near_copies(table(spark, folder, "documents"))
+    return found.withColumnRenamed("component", "component_id")
