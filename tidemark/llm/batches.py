@@ -51,6 +51,17 @@ def map_text(df: DataFrame, text: str, fn: Callable[[list[str]], list[str]]) ->
     return df.mapInArrow(run, df.schema)
 
 
+def filter_text(df: DataFrame, text: str, fn: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """The rows for whose text ``fn`` is true, with all their columns; null reads as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            at = part.schema.get_field_index(text)
+            yield part.filter(pa.array(fn([t or "" for t in part.column(at).to_pylist()])))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def keep(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table to the cluster's shared folder and read it back.
 

@@ -18,6 +18,7 @@ from tidemark.llm import (
     near_copies,
     page_text,
     personal_data,
+    repeats,
     source_mix,
     toxicity,
     vantage_search,
@@ -103,3 +104,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents by the Jaccard similarity of their shingles."""
     found = near_copies.group_near_copies(table(spark, folder, "documents"))
     return found.withColumnRenamed("component", "component_id")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the long strings that occur again."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

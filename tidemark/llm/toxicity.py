@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import keep, map_rows
+from tidemark.llm.batches import filter_text, keep, map_rows
 
 SAMPLE_ROWS = 10_000
 MOST_TERMS = 400
@@ -251,3 +251,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", t
 
     kind = docs.schema[key].dataType.simpleString()
     return map_rows(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), run, f"`{key}` {kind}, toxicity double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, with all their columns."""
+    tries: list[FuzzyTrie] = []
+
+    def run(texts: list[str]) -> np.ndarray:
+        if not tries:
+            tries.append(FuzzyTrie(model.terms, model.fuzzy))
+        return model.score([features(t, tries[0]) for t in texts]) < threshold
+
+    return filter_text(docs, text, run)
