@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.session import new_run_folder
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -79,3 +79,14 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     if not len(ends):
         return flat[:0]
     return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1])]
+
+
+def keep_in_buckets(df: DataFrame, column: str, buckets: int, label: str) -> DataFrame:
+    """Like ``keep``, in buckets by one column, with one row for each of its values.
+
+    Joins on the column then move only the other side.
+    """
+    folder = new_run_folder(df.sparkSession, label)
+    name = folder.rsplit("/", 1)[-1].replace("-", "_")
+    df.repartition(buckets, column).dropDuplicates([column]).write.bucketBy(buckets, column).sortBy(column).option("path", folder).saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -7,9 +7,10 @@ the first quarter. Lengths and positions in that order rule out most
 pairs, counts by range of hash more, and each pair left is verified once.
 
 What is asked for are groups, so copies are not expanded into all pairs. Equal
-sets count as one. Sets that share a shingle are first compared with one of
-them, the one that leaves the most room for differences. Only pairs that are
-still in different groups after that are compared with each other.
+sets count as one. Of the sets that share a shingle, the one that leaves the most
+room for differences is their centre, and sets are first compared with their
+closest centres. Only pairs that are still in different groups after that are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -22,16 +23,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import gather, keep, map_rows, slices
+from tidemark.llm.batches import gather, keep, keep_in_buckets, slices
 from tidemark.llm.link_components import components
-from tidemark.llm.shingles import mixed, shingle_sets
+from tidemark.llm.shingles import HASH_BITS, distinct_by_owner, mixed, shingle_sets
 
 SIMILAR, OUT_OF = 75, 100
 COUNTERS = 18  # bits of a shingle's hash that choose its counter
 ROWS_PER_PART = 2_000_000
-HASH_BYTES = 6  # of a shingle that are compared in the end
+LOW_BITS = HASH_BITS - COUNTERS
+HASH_BYTES = 5  # of a shingle's hash that are compared in the end
+GUESTS = 500  # sets compared with one other set in a task
 PART_TYPE = "part int, sets binary, sizes binary, counts binary, shingles binary, places binary"
 PAIR_BLOCK = 1 << 20
+CENTRE_ROUNDS = 2
 
 
 def least_overlap(total: np.ndarray) -> np.ndarray:
@@ -56,7 +60,7 @@ def profile(docs: DataFrame) -> DataFrame:
         names = ["key", "counter", "size", "set_id"]
         for part in slices(batches):
             _, hashes, sizes, ids = sets_of(part.column("text").to_pylist())
-            counts += np.bincount((hashes >> np.uint64(64 - COUNTERS)).astype(np.int64), minlength=len(counts))
+            counts += np.bincount((hashes >> np.uint64(LOW_BITS)).astype(np.int64), minlength=len(counts))
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.nulls(len(ids), pa.int32()), pa.array(sizes, pa.int64()), pa.array(ids)], names)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(counts[used]), pa.nulls(len(used), pa.int64())], names)
@@ -65,17 +69,22 @@ def profile(docs: DataFrame) -> DataFrame:
 
 
 def prefixes(docs: DataFrame, frequency: np.ndarray, parts: int) -> DataFrame:
-    """The rare-first prefixes of all sets, packed by range of shingle hashes.
+    """The rare-first prefixes of all sets, packed by part of the shingles.
+
+    Exchanging the counter in a shingle's hash for its rank by frequency renames
+    all shingles so that their order as numbers is rare-first.
 
     A row holds many sets' shingles of one part: per set its number, size and
     how many shingles follow, and per shingle its hash and place. A task sends
     equal sets once.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequency)
+    rank = np.empty(len(frequency), np.uint64)
+    rank[np.argsort(frequency, kind="stable")] = np.arange(len(frequency), dtype=np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(rank)
 
     def pack(rows: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         sets, sizes, hashes, places = (np.concatenate(x) for x in zip(*rows, strict=True))
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        part = (mixed(hashes) % np.uint64(parts)).astype(np.int64)
         order = np.lexsort((sets, part))
         part, sets, sizes, hashes, places = (x[order] for x in (part, sets, sizes, hashes, places))
         for start, end in zip(cuts := np.flatnonzero(np.append(True, part[1:] != part[:-1])), [*cuts[1:], len(part)], strict=True):
@@ -93,8 +102,8 @@ def prefixes(docs: DataFrame, frequency: np.ndarray, parts: int) -> DataFrame:
             first[np.unique(ids, return_index=True)[1]] = True
             first &= np.fromiter((i not in seen for i in ids.tolist()), bool, len(ids))
             seen.update(ids.tolist())
-            order = np.lexsort((hashes, shared.value[(hashes >> np.uint64(64 - COUNTERS)).astype(np.int64)], owner))
-            owner, hashes = owner[order], hashes[order]
+            renamed = shared.value[(hashes >> np.uint64(LOW_BITS)).astype(np.int64)] << np.uint64(LOW_BITS) | hashes & np.uint64((1 << LOW_BITS) - 1)
+            owner, hashes = distinct_by_owner(owner, renamed)
             place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
             size = sizes[owner]
             used = first[owner] & (place <= size - -(-SIMILAR * size // OUT_OF))
@@ -204,13 +213,12 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     Every ``a`` travels to its ``b``, where the sets arrive sorted: first that of
     ``b``, then those to compare with it.
     """
-    guests = pairs.join(sets, pairs["a"] == sets["set_id"]).select(F.col("b").alias("at"), F.lit(1).alias("guest"), "set_id", "hashes")
-    hosts = pairs.select(F.col("b").alias("set_id")).distinct().join(sets, "set_id").select(F.col("set_id").alias("at"), F.lit(0).alias("guest"), "set_id", "hashes")
-    # A set that very many others are compared with is sent to several tasks.
-    slots = 16
-    spread = guests.withColumn("slot", F.pmod(F.xxhash64("set_id"), F.lit(slots)).cast("int"))
-    met = hosts.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1)))).join(spread.select("at", "slot").distinct(), ["at", "slot"], "left_semi")
-    dealt = met.select("at", "slot", "guest", "set_id", "hashes").union(spread.select("at", "slot", "guest", "set_id", "hashes")).repartition("at", "slot").sortWithinPartitions("at", "slot", "guest", "set_id")
+    # A set with very many to compare is sent to several tasks.
+    fans = pairs.groupBy("b").agg(F.ceil(F.count("*") / GUESTS).alias("slots"))
+    placed = pairs.join(fans, "b").select("a", F.col("b").alias("at"), F.pmod(F.xxhash64("a"), "slots").alias("slot"))
+    guests = placed.withColumnRenamed("a", "set_id").join(sets, "set_id").select("at", "slot", F.lit(1).alias("guest"), "set_id", "hashes")
+    hosts = placed.select(F.col("at").alias("set_id"), "slot").distinct().join(sets, "set_id").select(F.col("set_id").alias("at"), "slot", F.lit(0).alias("guest"), "set_id", "hashes")
+    dealt = hosts.union(guests).repartition("at", "slot").sortWithinPartitions("at", "slot", "guest", "set_id")
 
     def unpacked(packed: bytes) -> np.ndarray:
         out = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
@@ -240,17 +248,37 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
-def packed_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, hashes) of the wanted sets, each read from the text of one document."""
+def closest(near: DataFrame) -> DataFrame:
+    """For each set the centre that it shares the most prefix shingles with, as (a, b)."""
+    return near.groupBy("a").agg(F.max(F.struct("common", "b"))["b"].alias("b"))
+
+
+def apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b, ...) whose ends are in different groups; a set without a group is its own."""
+    named = pairs
+    for end in ("a", "b"):
+        named = named.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    return named.filter(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).drop("a_group", "b_group")
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
 
-    def run(rows: dict[str, list]) -> dict[str, list]:
-        owner, hashes, sizes, ids = sets_of(rows["text"])
-        short = np.ascontiguousarray((hashes >> np.uint64(64 - 8 * HASH_BYTES)).astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-        ends = np.cumsum(sizes)
-        same = np.flatnonzero(ids == np.array(rows["set_id"], np.int64))
-        return {"set_id": ids[same].tolist(), "hashes": [short[ends[i] - sizes[i] : ends[i]].tobytes() for i in same]}
+def packed_sets(docs: DataFrame) -> DataFrame:
+    """(set_id, hashes) of all sets; a task gives equal sets once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for part in slices(batches):
+            _, hashes, sizes, ids = sets_of(part.column("text").to_pylist())
+            short = np.ascontiguousarray((hashes >> np.uint64(HASH_BITS - 8 * HASH_BYTES)).astype("<u8")).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+            new = {i: at for at, i in enumerate(ids.tolist()) if i not in seen and sizes[at]}
+            seen.update(new)
+            ends = np.cumsum(sizes)
+            yield pa.RecordBatch.from_arrays([pa.array([*new], pa.int64()), pa.array([short[ends[i] - sizes[i] : ends[i]].tobytes() for i in new.values()], pa.binary())], ["set_id", "hashes"])
 
-    return map_rows(docs.join(wanted, "key").select("text", "set_id"), run, "set_id long, hashes binary")
+    return docs.select("text").mapInArrow(run, "set_id long, hashes binary")
 
 
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -270,15 +298,20 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     parts = max(1, math.ceil(int(frequency.sum()) * (1 - SIMILAR / OUT_OF) / ROWS_PER_PART))
     shared = keep(shared_prefixes(prefixes(docs, frequency, parts), parts), "copies-shared")
     classes = own.filter("size > 0").groupBy("set_id").agg(F.min("key").alias("key"))
-    sets = keep(packed_sets(docs, shared.select("set_id").distinct().join(classes, "set_id")), "copies-sets")
+    # Dealt out by set once, so that every comparison finds the sets in place.
+    sets = keep_in_buckets(packed_sets(docs), "set_id", parts, "copies_sets")
 
-    middle = shared.filter("set_id != centre").select("shingle", "set_id", "size", "room", "centre")
     centres = shared.filter("set_id = centre").select("shingle", F.col("size").alias("its_size"), F.col("room").alias("its_room"))
-    near = middle.join(centres, "shingle").filter("size <= its_room AND its_size <= room")
-    links = keep(verified(near.select(F.col("set_id").alias("a"), F.col("centre").alias("b")).distinct(), sets), "copies-links")
-    groups = components(links)
-    more = keep(verified(open_pairs(shared, groups), sets), "copies-links")
-    groups = components(links.union(more))
+    near = shared.filter("set_id != centre").join(centres, "shingle").filter("size <= its_room AND its_size <= room")
+    near = keep(near.groupBy(F.col("set_id").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("common")), "copies-near")
+    links = compared = None
+    for _ in range(CENTRE_ROUNDS):
+        groups = None if links is None else components(links)
+        pairs = keep(closest(near if groups is None else apart(near.join(compared, ["a", "b"], "left_anti"), groups)), "copies-pairs")
+        found = keep(verified(pairs, sets), "copies-links")
+        links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
+    rest = open_pairs(shared, components(links)).join(both_ways(compared), ["a", "b"], "left_anti")
+    groups = components(links.union(keep(verified(keep(rest, "copies-pairs"), sets), "copies-links")))
 
     named = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id").withColumnRenamed("key", "least")
     least = named.groupBy("component").agg(F.min("least").alias("smallest"))

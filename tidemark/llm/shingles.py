@@ -1,4 +1,4 @@
-"""Word shingles of many texts at once, as 64-bit hashes.
+"""Word shingles of many texts at once, as hashes.
 
 Words are runs of anything but ASCII white space, with A-Z in small letters. A
 shingle is ``width`` words in a row; a text with fewer words has one shingle,
@@ -46,21 +46,35 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.searchsorted(np.cumsum(sizes), starts, side="right"), mixed(hashes)
 
 
+HASH_BITS = 48
+MOST_TEXTS = 1 << (64 - HASH_BITS)
+
+
 def shingle_sets(texts: list[str], width: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The number of its text and the hash of every distinct shingle, in that order."""
+    """The number of its text and the 48-bit hash of every distinct shingle, in that order."""
+    if len(texts) > MOST_TEXTS:
+        halves = [shingle_sets(texts[:MOST_TEXTS], width), shingle_sets(texts[MOST_TEXTS:], width)]
+        return np.concatenate([halves[0][0], halves[1][0] + MOST_TEXTS]), np.concatenate([halves[0][1], halves[1][1]])
     owner, words = word_hashes(texts)
     counts = np.bincount(owner, minlength=len(texts))
     first = np.cumsum(counts) - counts
-    size = np.minimum(counts, width)[owner]
-    whole = np.flatnonzero(np.arange(len(words)) - first[owner] + size <= counts[owner])
+    whole = np.flatnonzero(np.arange(len(words)) - first[owner] + np.minimum(counts, width)[owner] <= counts[owner])
     if not len(whole):
         return owner[:0], words[:0]
-    size, hashes = size[whole], np.zeros(len(whole), np.uint64)
+    hashes = np.zeros(len(whole), np.uint64)
     for i in range(width):
-        inside = size > i
-        hashes[inside] = mixed(hashes[inside] + words[whole[inside] + i], i + 1)
+        hashes = mixed(hashes + words[np.minimum(whole + i, len(words) - 1)], i + 1)
     owner = owner[whole]
-    order = np.lexsort((hashes, owner))
-    owner, hashes = owner[order], hashes[order]
-    new = np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1]))
-    return owner[new], hashes[new]
+    for at in np.flatnonzero(counts[owner] < width):
+        short = np.zeros(1, np.uint64)
+        for i in range(counts[owner[at]]):
+            short = mixed(short + words[whole[at] + i], i + 1)
+        hashes[at] = short[0]
+    return distinct_by_owner(owner, hashes >> np.uint64(64 - HASH_BITS))
+
+
+def distinct_by_owner(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorts 48-bit hashes within their text and drops repeats, as one sort of 64-bit numbers."""
+    both = np.sort(owner.astype(np.uint64) << np.uint64(HASH_BITS) | hashes)
+    both = both[np.append(True, both[1:] != both[:-1])[: len(both)]]
+    return (both >> np.uint64(HASH_BITS)).astype(np.int64), both & np.uint64((1 << HASH_BITS) - 1)
