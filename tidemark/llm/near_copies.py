@@ -124,13 +124,16 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_prefixes(packed: DataFrame, parts: int) -> DataFrame:
-    """Sets that share a prefix shingle with one they may link to, as (shingle, set_id, size, room, centre).
+    """Sets that share a prefix shingle with one they may link to, as (shingle, set_id, size, room, centre, near).
 
     From a shingle's place on, a set has ``size - place`` shingles left, so it can
     only link to sets of up to ``room`` shingles over it. ``centre`` is the set
-    with the most room among those that share the shingle.
+    with the most room among those that share the shingle, and ``near`` says
+    whether lengths and places let the two link.
     """
 
+    names = ["shingle", "set_id", "size", "room", "centre", "near"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for batch in batches:
@@ -156,11 +159,12 @@ def shared_prefixes(packed: DataFrame, parts: int) -> DataFrame:
             many = np.diff(np.append(start, left)) > 1
             keep_ = many[run_of] & (np.minimum.reduceat(sizes, start)[run_of] <= room) & (np.maximum.reduceat(room, start)[run_of] >= sizes)
         best = np.lexsort((sets, sizes - room, run_of))
-        centre = sets[best[start]][run_of]
+        at = best[start][run_of]
+        columns = (shingle.view(np.int64), sets, sizes, room, sets[at], (sizes <= room[at]) & (sizes[at] <= room) & (sets != sets[at]))
         for i in range(0, left, PAIR_BLOCK):
-            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + PAIR_BLOCK]) for x in (shingle.view(np.int64), sets, sizes, room, centre)], ["shingle", "set_id", "size", "room", "centre"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + PAIR_BLOCK]) for x in columns], names)
 
-    return packed.repartitionById(parts, F.col("part")).mapInArrow(run, "shingle long, set_id long, size long, room long, centre long")
+    return packed.repartitionById(parts, F.col("part")).mapInArrow(run, "shingle long, set_id long, size long, room long, centre long, near boolean")
 
 
 def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
@@ -299,11 +303,9 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     shared = keep(shared_prefixes(prefixes(docs, frequency, parts), parts), "copies-shared")
     classes = own.filter("size > 0").groupBy("set_id").agg(F.min("key").alias("key"))
     # Dealt out by set once, so that every comparison finds the sets in place.
-    sets = keep_in_buckets(packed_sets(docs), "set_id", parts, "copies_sets")
+    sets = keep_in_buckets(packed_sets(docs), "set_id", max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "copies_sets")
 
-    centres = shared.filter("set_id = centre").select("shingle", F.col("size").alias("its_size"), F.col("room").alias("its_room"))
-    near = shared.filter("set_id != centre").join(centres, "shingle").filter("size <= its_room AND its_size <= room")
-    near = keep(near.groupBy(F.col("set_id").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("common")), "copies-near")
+    near = keep(shared.filter("near").groupBy(F.col("set_id").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("common")), "copies-near")
     links = compared = None
     for _ in range(CENTRE_ROUNDS):
         groups = None if links is None else components(links)
