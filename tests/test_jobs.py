@@ -107,7 +107,7 @@ def test_backfill_equals_sequential_ingest(spark, scratch):
     key = ["batch_id", "bronze_records", "valid_records", "invalid_records", "silver_records", "status"]
     b = sorted(catalog.read_log(spark, bulk.audit, AUDIT_SCHEMA).select(*key).collect())
     s = sorted(catalog.read_log(spark, seq.audit, AUDIT_SCHEMA).select(*key).collect())
-    assert [r for r in s if r.bronze_records > 0] == b
+    assert s == b
     again = ingest.backfill_batches(spark, bulk, landing, NOW + timedelta(days=1))
     assert again.count() == 0
 

@@ -20,7 +20,7 @@ def test_new_events_reads_only_ids_from_silver_and_broadcasts_small_batches(spar
     newest = t.trip_events.agg({"source_file": "max"}).first()[0]
     lines = t.trip_events.filter(t.trip_events.source_file == newest)
     d = dd.dedup_batch(quality.filter_valid(quality.enforce_types(lines)))
-    p = plan(dd.new_events(d, t.silver_trips, NOW, batch_rows=d.count()))
+    p = plan(dd.new_events(d, t.silver_trips, NOW))
     silver_scans = [line for line in p.splitlines() if "silver_trips" in line and "ReadSchema" in line]
     assert silver_scans and all("ReadSchema: struct<event_id:string>" in line for line in silver_scans)
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p

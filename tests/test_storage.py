@@ -139,12 +139,11 @@ def test_missing_path_error_is_specific(spark, scratch):
         spark.read.parquet(f"{scratch}/absent")
 
 
-def test_small_scans_are_spread_and_large_ones_kept(spark):
-    from tidemark.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores + 3)
-    assert spread(wide).rdd.getNumPartitions() == cores + 3
-    assert sorted(r.id for r in spread(small).collect()) == list(range(100))
+def test_lines_that_are_not_one_object_stay_whole(spark, scratch):
+    # Deliberately broken lines, made up for this test.
+    broken = ['{"event_id":"a"}{"event_id":"b"}', '{"event_id":"a"} trailing', '{"event_id":"a"}]', "{'event_id':'a'}"]
+    with open(f"{scratch}/batch_20260101_000000.jsonl", "w") as f:
+        f.write("\n".join(['{"event_id":"a"}', *broken]) + "\n")
+    rows = jsonl.scan_jsonl_batch(spark, f"{scratch}/batch_20260101_000000.jsonl").collect()
+    assert sorted(r.corrupt_record for r in rows if r.corrupt_record) == sorted(broken)
+    assert [r.event_id for r in rows if not r.corrupt_record] == ["a"]

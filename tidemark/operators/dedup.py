@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import lit_timestamp, utc_date
 from tidemark.model import EVENT_FIELDS, SILVER_COLUMNS
 
-# Largest number of batch ids for which the ids known to Silver are looked up
-# with a broadcast of the batch's ids. Above it both sides are shuffled.
-BROADCAST_ID_ROWS = 1_000_000
-
 DEDUP_COLUMNS = ["source_file", "event_id", "line_no"] + [f for f in EVENT_FIELDS if f != "event_id"]
 
 
@@ -44,36 +40,15 @@ def known_event_ids(silver: DataFrame, keys: Sequence[str] = ("event_id",)) -> D
     return silver.select(*keys).distinct()
 
 
-def _known_in_batch(silver: DataFrame, batch_ids: DataFrame, batch_rows: int | None, limit: int) -> tuple[DataFrame, bool]:
-    """Silver ids that the batch also carries, and whether that set is small.
-
-    For a batch of known, bounded size the batch's ids are broadcast and the
-    Silver id column is semi-joined against them without any shuffle; the
-    result is no larger than the batch and can itself be broadcast.
-    """
-    ids = silver.select("event_id")
-    if batch_rows is not None and batch_rows <= limit:
-        return ids.join(F.broadcast(batch_ids), "event_id", "left_semi"), True
-    return ids, False
-
-
-def new_events(
-    dedup: DataFrame,
-    silver: DataFrame,
-    now: datetime,
-    batch_rows: int | None = None,
-    broadcast_rows: int = BROADCAST_ID_ROWS,
-) -> DataFrame:
+def new_events(dedup: DataFrame, silver: DataFrame, now: datetime) -> DataFrame:
     """Deduplicated rows whose event id occurs nowhere in Silver, as Silver rows.
 
-    ``batch_rows`` is the number of rows in ``dedup`` when the caller knows it
-    (an ingest run counts it anyway); it selects the broadcast plan for small
-    batches. Silver is never pruned by date: a repeated id may carry another.
+    Silver's ids are first reduced to those that the rows carry, so a small
+    batch is sent to Silver's files and not the reverse; Spark picks both joins
+    by size. Silver is never pruned by date: a repeated id may carry another.
     """
-    batch_ids = dedup.select("event_id")
-    known, small = _known_in_batch(silver, batch_ids, batch_rows, broadcast_rows)
-    right = F.broadcast(known) if small else known
-    kept = dedup.join(right, "event_id", "left_anti")
+    known = silver.select("event_id").join(dedup.select("event_id"), "event_id", "left_semi").distinct()
+    kept = dedup.join(known, "event_id", "left_anti")
     return kept.select(
         "source_file",
         *[c for c in SILVER_COLUMNS if c not in ("ingestion_timestamp", "event_date")],

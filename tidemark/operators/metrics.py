@@ -182,11 +182,12 @@ def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) ->
     ``silver``, ``new_records`` is 0.
     """
     keys = classified.groupBy("source_file", "event_id").agg(
-        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("is_valid")).alias("_valid")
+        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("is_valid")).alias("_valid"), F.count_if(~F.col("is_valid")).alias("_invalid")
     )
     per_file = keys.groupBy("source_file").agg(
         F.sum("_lines").alias("bronze_records"),
         F.sum("_valid").alias("valid_records"),
+        F.sum("_invalid").alias("invalid_records"),
         F.count_if(F.col("_valid") > 0).alias("dedup_records"),
     )
     if silver is not None:
@@ -200,7 +201,7 @@ def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) ->
         batch_id_of("source_file").alias("batch_id"),
         F.col("bronze_records").cast("long"),
         F.col("valid_records").cast("long"),
-        (F.col("bronze_records") - F.col("valid_records")).cast("long").alias("invalid_records"),
+        F.col("invalid_records").cast("long"),
         F.col("dedup_records").cast("long"),
         F.coalesce("new_records", F.lit(0)).cast("long").alias("new_records"),
     )

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
 from tidemark.model import AUDIT_SCHEMA, LANDING_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA, Lake
-from tidemark.operators.dedup import BROADCAST_ID_ROWS, dedup_batch, first_copy_per_event, new_events
+from tidemark.operators.dedup import dedup_batch, first_copy_per_event, new_events
 from tidemark.operators.gates import GateFailedError
 from tidemark.operators.ledger import discover_batches, parse_batch_path
 from tidemark.operators.metrics import audit_record, file_batch_counts, file_counts
 from tidemark.operators.quality import classify, derive_event_date, enforce_types
 from tidemark.sources.catalog import append_audit, materialize
+from tidemark.sources.files import children
 from tidemark.sources.jsonl import scan_jsonl_lines
 from tidemark.sources.parquet import (
     append_silver,
@@ -53,14 +54,12 @@ class IngestRun:
         lines: DataFrame,
         batch_id: str,
         now: datetime,
-        broadcast_rows: int = BROADCAST_ID_ROWS,
     ):
         self.spark = spark
         self.lake = lake
         self.lines = lines
         self.batch_id = batch_id
         self.now = now
-        self.broadcast_rows = broadcast_rows
         self.counts: BatchCounts | None = None
         self.new_rows: DataFrame | None = None
 
@@ -85,8 +84,7 @@ class IngestRun:
         # writes exactly the rows counted here, never re-reading Silver.
         self.dedup = materialize(dedup_batch(valid))
         silver = scan_partitioned_parquet(self.spark, self.lake.silver, SILVER_SCHEMA)
-        # The valid count bounds the deduplicated count, so it decides the plan.
-        new = new_events(self.dedup, silver, self.now, batch_rows=head["valid"], broadcast_rows=self.broadcast_rows)
+        new = new_events(self.dedup, silver, self.now)
         self.new_rows = materialize(new.select(*SILVER_COLUMNS))
         self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], self.dedup.count(), self.new_rows.count())
         return self.counts
@@ -177,10 +175,16 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
         lit_timestamp(now).alias("ingestion_timestamp"),
         utc_date("event_timestamp").alias("event_date"),
     )
-    audit = audit_record(file_batch_counts(classified), now)
+    # Empty files have no lines to count, but their runs are recorded too.
+    files_seen = discovered.select(F.col("path").alias("source_file"), "batch_id")
+    counts = files_seen.join(file_batch_counts(classified).drop("batch_id"), "source_file", "left").na.fill(0)
+    audit = audit_record(counts, now)
     audit = materialize(audit)
     append_silver(new_rows, lake.silver)
     rejected = classified.filter(~F.col("is_valid")).withColumn("quarantine_batch", F.col("file_batch_id"))
+    earlier = [name.rsplit("=", 1)[-1] for name in children(spark, lake.quarantine)]
+    for r in discovered.filter(F.col("batch_id").isin(earlier)).select("batch_id").distinct().collect() if earlier else []:
+        clear_stale_quarantine(spark, lake.quarantine, r.batch_id)
     write_quarantine_batches(rejected, lake.quarantine)
     append_audit(audit, lake.audit, lake.audit_table)
     classified.unpersist()

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_local_roots: dict[str, str] = {}
-
 
 def build_session(
     app_name: str = "tidemark",
@@ -27,6 +24,7 @@ def build_session(
     b = (
         b.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -45,25 +43,13 @@ def build_session(
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is ``spark.checkpoint.dir``. Only a local-mode session without that
-    setting gets a private temporary folder, so tests need no configuration;
-    on a cluster a missing setting is an error, because a machine-local
-    folder would not be visible to other executors.
+    It is ``spark.checkpoint.dir``, or the warehouse folder where that is unset.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if sc.master.startswith("local"):
-        key = sc.applicationId
-        if key not in _local_roots:
-            _local_roots[key] = tempfile.mkdtemp(prefix="tidemark-shared-")
-            if sc.getCheckpointDir() is None:
-                sc.setCheckpointDir(f"{_local_roots[key]}/checkpoints")
-        return _local_roots[key]
-    raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    root = (sc.getConf().get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared").rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

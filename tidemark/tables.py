@@ -13,21 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.model import AUDIT_COLUMNS, ATTEMPT_COLUMNS, GOLD_COLUMNS, SILVER_COLUMNS
 
-TABLE_NAMES = ["trip_events", "silver_trips", "batch_files", "batch_audit", "run_attempts", "gold_snapshot"]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
-
-    A small file with few row groups is read by one or two tasks, which then
-    do all of the CPU-heavy typing alone. Large tables already yield many
-    partitions and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 class Tables:
     """Lazily read tables of a folder ``{folder}/{name}.parquet``."""
