@@ -23,7 +23,7 @@ from tidemark.llm.batches import gather, map_rows
 #: How a byte-level vocabulary's texts are split into words before merging.
 WORDS = r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
 #: Distinct words a worker remembers before it starts afresh; bounds memory only.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 SHORT_WORD = 48
 NEVER = np.int64(1 << 40)
 
@@ -87,7 +87,7 @@ class BytePairCodec:
         self._forget()
 
     def _build_trie(self, vocab: dict[str, int]) -> None:
-        """Dense transitions over the tokens that merging can really produce."""
+        """Transitions over the tokens that merging can really produce, sorted by node and byte."""
         made = np.flatnonzero(self.born >= 0)
         own = self.born[made]
         sound = np.ones(len(self.pieces), bool)
@@ -105,10 +105,9 @@ class BytePairCodec:
                         token.append(-1)
                     node = following
                 token[node] = i
-        self.step = np.zeros((len(children), 256), np.int32)
-        for node, out in enumerate(children):
-            if out:
-                self.step[node, list(out)] = list(out.values())
+        moves = np.array([(node << 8 | byte, to) for node, out in enumerate(children) for byte, to in out.items()])
+        moves = moves[np.argsort(moves[:, 0])]
+        self.step_key, self.step_to = moves[:, 0].copy(), moves[:, 1].copy()
         self.token = np.array(token)
 
     def _forget(self) -> None:
@@ -225,7 +224,9 @@ class BytePairCodec:
             best, length = np.zeros(len(word), np.int64), np.zeros(len(word), np.int64)
             live, depth = np.arange(len(word)), 0
             while len(live):
-                node = self.step[node, text[at[live] + depth]]
+                key = node << 8 | text[at[live] + depth]
+                step = np.minimum(np.searchsorted(self.step_key, key), len(self.step_key) - 1)
+                node = np.where(self.step_key[step] == key, self.step_to[step], 0)
                 depth += 1
                 live, node = live[node > 0], node[node > 0]
                 found = self.token[node]

@@ -33,7 +33,7 @@ REPORTING = {"said", "says", "called", "calls", "word", "words", "term", "quote"
 QUOTES = {'"': '"', "“": "”", "„": "“", "«": "»", "‘": "’"}
 WINDOW = 8
 QUOTED_SHARE, COMPANY_SHARE, MISSPELT_SHARE = 0.3, 0.1, 0.5
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 Match = tuple[str, float]
 
