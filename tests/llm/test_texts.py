@@ -97,6 +97,18 @@ def test_near_copies_equal_brute_force(spark):
     assert near_copies.group_near_copies(table(spark, [])).count() == 0
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 48, 3000, np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 2, 63, 64, 65, 130, 700, 2500)] + [pool[:0]]
+    sizes = np.array([len(s) for s in sets])
+    sketches = near_copies.sketches_of(np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets), sizes).to_pylist()
+    for a, x in zip(sets, sketches, strict=True):
+        assert near_copies.sketches_differ(x, x) == 0
+        for b, y in zip(sets, sketches, strict=True):
+            assert near_copies.sketches_differ(x, y) <= len(np.setxor1d(a, b))
+
+
 def test_repeats_equal_brute_force(spark):
     rows = [*ODD, *made_texts(5, 60), (90, "shti " * 700)]
     seen = defaultdict(int)

@@ -4,7 +4,8 @@ Documents link when their sets of five-word shingles overlap by at least 75 of
 100. The join follows prefix filtering: with every set's shingles in one
 global order, rare ones first, two sets that are similar enough share one of
 the first quarter. Lengths and positions in that order rule out most
-pairs, counts by range of hash more, and each pair left is verified once.
+pairs, and sketches of whole sets nearly all others that are not similar. Each
+pair left is verified once.
 
 What is asked for are groups, so copies are not expanded into all pairs. Equal
 sets count as one. Of the sets that share a shingle, the one that leaves the most
@@ -35,6 +36,7 @@ HASH_BYTES = 5  # of a shingle's hash that are compared in the end
 GUESTS = 500  # sets compared with one other set in a task
 PART_TYPE = "part int, sets binary, sizes binary, counts binary, shingles binary, places binary"
 PAIR_BLOCK = 1 << 20
+LEAST_SKETCH = 64  # bits
 CENTRE_ROUNDS = 2
 
 
@@ -52,20 +54,38 @@ def sets_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owner, hashes, sizes, mixed(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def sketches_of(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For every set one to two bits a shingle: whether an odd number of shingles fall on each bit.
+
+    Two sets' sketches differ in at most as many bits as the sets do in shingles.
+    """
+    widths = np.maximum(LEAST_SKETCH, 1 << np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    places = (ends - widths)[owner] + (hashes.astype(np.int64) & (widths[owner] - 1))
+    bits = np.packbits(np.bincount(places, minlength=int(widths.sum())) & 1, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def sketches_differ(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ, with the longer one folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+
+
 def profile(docs: DataFrame) -> DataFrame:
-    """(key, size, set_id) of every document, then rows of (counter, size) with how often shingles occur."""
+    """(key, size, set_id, sketch) of every document, then rows of (counter, size) with how often shingles occur."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTERS, np.int64)
-        names = ["key", "counter", "size", "set_id"]
+        names = ["key", "counter", "size", "set_id", "sketch"]
         for part in slices(batches):
-            _, hashes, sizes, ids = sets_of(part.column("text").to_pylist())
+            owner, hashes, sizes, ids = sets_of(part.column("text").to_pylist())
             counts += np.bincount((hashes >> np.uint64(LOW_BITS)).astype(np.int64), minlength=len(counts))
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.nulls(len(ids), pa.int32()), pa.array(sizes, pa.int64()), pa.array(ids)], names)
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.nulls(len(ids), pa.int32()), pa.array(sizes, pa.int64()), pa.array(ids), sketches_of(owner, hashes, sizes)], names)
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(counts[used]), pa.nulls(len(used), pa.int64())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(counts[used]), pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary())], names)
 
-    return docs.mapInArrow(run, "key long, counter int, size long, set_id long")
+    return docs.mapInArrow(run, "key long, counter int, size long, set_id long, sketch binary")
 
 
 def prefixes(docs: DataFrame, frequency: np.ndarray, parts: int) -> DataFrame:
@@ -211,6 +231,21 @@ def open_pairs(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "a long, b long").distinct()
 
 
+def plausible(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in no more bits than similar sets can in shingles."""
+    named = pairs.select("a", "b")
+    for end in ("a", "b"):
+        named = named.join(sketches.select(F.col("set_id").alias(end), F.col("size").alias(f"{end}_size"), F.col("sketch").alias(f"{end}_sketch")), end)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            total = part.column("a_size").to_numpy() + part.column("b_size").to_numpy()
+            differ = np.fromiter(map(sketches_differ, part.column("a_sketch").to_pylist(), part.column("b_sketch").to_pylist()), np.int64, part.num_rows)
+            yield part.select(["a", "b"]).filter(pa.array(differ <= total - 2 * least_overlap(total)))
+
+    return named.mapInArrow(run, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough.
 
@@ -229,23 +264,18 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         out[:, :HASH_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
         return out.view("<u8").ravel()
 
-    ranges = np.arange(1, 32, dtype=np.uint64) << np.uint64(8 * HASH_BYTES - 5)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, own, spans = None, np.zeros(0, np.uint64), np.zeros(0)
+        host, own = None, np.zeros(0, np.uint64)
         for batch in batches:
             links = []
             for at, guest, set_id, hashes in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3, 4)), strict=True):
                 theirs = unpacked(hashes)
                 if not guest:
                     host, own = at, theirs
-                    spans = np.diff(np.searchsorted(own, ranges), prepend=0, append=len(own))
                     continue
-                wanted = least_overlap(len(own) + len(theirs))
-                most = np.minimum(spans, np.diff(np.searchsorted(theirs, ranges), prepend=0, append=len(theirs))).sum()
-                if host == at and most >= wanted:
+                if host == at:
                     place = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
-                    if (own[place] == theirs).sum() >= wanted:
+                    if (own[place] == theirs).sum() >= least_overlap(len(own) + len(theirs)):
                         links.append((set_id, at))
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
@@ -303,17 +333,19 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     shared = keep(shared_prefixes(prefixes(docs, frequency, parts), parts), "copies-shared")
     classes = own.filter("size > 0").groupBy("set_id").agg(F.min("key").alias("key"))
     # Dealt out by set once, so that every comparison finds the sets in place.
-    sets = keep_in_buckets(packed_sets(docs), "set_id", max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "copies_sets")
+    buckets = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sets = keep_in_buckets(packed_sets(docs), "set_id", buckets, "copies_sets")
+    sketches = keep_in_buckets(seen.filter("size > 0 AND counter IS NULL").select("set_id", "size", "sketch"), "set_id", buckets, "copies_sketches")
 
     near = keep(shared.filter("near").groupBy(F.col("set_id").alias("a"), F.col("centre").alias("b")).agg(F.count("*").alias("common")), "copies-near")
     links = compared = None
     for _ in range(CENTRE_ROUNDS):
         groups = None if links is None else components(links)
         pairs = keep(closest(near if groups is None else apart(near.join(compared, ["a", "b"], "left_anti"), groups)), "copies-pairs")
-        found = keep(verified(pairs, sets), "copies-links")
+        found = keep(verified(keep(plausible(pairs, sketches), "copies-plausible"), sets), "copies-links")
         links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
     rest = open_pairs(shared, components(links)).join(both_ways(compared), ["a", "b"], "left_anti")
-    groups = components(links.union(keep(verified(keep(rest, "copies-pairs"), sets), "copies-links")))
+    groups = components(links.union(keep(verified(keep(plausible(rest, sketches), "copies-pairs"), sets), "copies-links")))
 
     named = classes.join(groups.withColumnRenamed("node", "set_id"), "set_id").withColumnRenamed("key", "least")
     least = named.groupBy("component").agg(F.min("least").alias("smallest"))
