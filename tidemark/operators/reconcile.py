@@ -88,17 +88,22 @@ def reconcile_mismatches(expected: DataFrame, actual: DataFrame, tol: float = RE
 def reconcile_summary(expected: DataFrame, actual: DataFrame, tol: float = RECONCILE_TOLERANCE) -> DataFrame:
     """One row: expected groups, published groups and mismatching rows.
 
-    The three inputs are tagged and counted in one aggregation.
+    Both Golds are read once and grouped by key, which counts the same rows as
+    ``reconcile_mismatches``: a key held several times mismatches once per pair.
     """
-    tagged = (
-        expected.select(F.lit("e").alias("_t"))
-        .unionByName(actual.select(F.lit("a").alias("_t")))
-        .unionByName(reconcile_mismatches(expected, actual, tol).select(F.lit("m").alias("_t")))
+    sides = [
+        gold.select(*GOLD_KEYS, *[F.col(src).alias(name) for src, name in METRIC_NAMES], F.lit(side).alias("side"))
+        for side, gold in (("expected", expected), ("actual", actual))
+    ]
+    groups = sides[0].unionByName(sides[1]).groupBy(*GOLD_KEYS).agg(
+        *[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in ("expected", "actual")],
+        *[F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}") for _, name in METRIC_NAMES for side in ("expected", "actual")],
     )
-    return tagged.agg(
-        F.count_if(F.col("_t") == "e").cast("long").alias("expected_groups"),
-        F.count_if(F.col("_t") == "a").cast("long").alias("actual_groups"),
-        F.count_if(F.col("_t") == "m").cast("long").alias("mismatches"),
+    e, a = F.col("expected_rows"), F.col("actual_rows")
+    judged = groups.withColumns({"in_expected": e > 0, "in_actual": a > 0, "duplicated": (e > 1) | (a > 1)})
+    wrong = F.when(mismatch_kind(tol).isNotNull(), F.greatest(e, F.lit(1)) * F.greatest(a, F.lit(1)))
+    return judged.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for c, name in ((e, "expected_groups"), (a, "actual_groups"), (wrong, "mismatches"))]
     )
 
 

@@ -73,20 +73,20 @@ class IngestRun:
             F.count(F.lit(1)).alias("bronze"),
             F.count_if("is_valid").alias("valid"),
             F.count_if(~F.col("is_valid")).alias("invalid"),
+            F.count_distinct(F.when(F.col("is_valid"), F.col("event_id"))).alias("dedup"),
         ).first()
         if head["bronze"] != head["valid"] + head["invalid"]:
             raise GateFailedError(
                 f"check_classification failed for {self.batch_id}: bronze {head['bronze']} != "
                 f"valid {head['valid']} + invalid {head['invalid']}"
             )
-        # One batch's rows are bounded by the batch, so its deduplicated and
-        # new rows are fixed once in the shared folder: the Silver append then
-        # writes exactly the rows counted here, never re-reading Silver.
-        self.dedup = materialize(dedup_batch(valid))
+        # One batch's rows are bounded by the batch, so its new rows are fixed
+        # once in the shared folder: the Silver append then writes exactly the
+        # rows counted here, never re-reading Silver.
         silver = scan_partitioned_parquet(self.spark, self.lake.silver, SILVER_SCHEMA)
-        new = new_events(self.dedup, silver, self.now)
+        new = new_events(dedup_batch(valid), silver, self.now)
         self.new_rows = materialize(new.select(*SILVER_COLUMNS))
-        self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], self.dedup.count(), self.new_rows.count())
+        self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], head["dedup"], self.new_rows.count())
         return self.counts
 
     def write_silver(self) -> int:
