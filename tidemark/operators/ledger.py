@@ -122,9 +122,18 @@ def completed_batches(attempts: DataFrame, audit: DataFrame) -> DataFrame:
 
     A latest FAILED attempt overrides a successful audit, because such a batch
     has an attempt and so never reaches the audited-without-attempt branch.
+    Both ledgers are folded by batch in one aggregation.
     """
-    by_attempt = latest_attempt(attempts).filter(F.col("status").isin(*COMPLETED_ATTEMPT_STATUSES)).select("batch_id")
-    return by_attempt.unionByName(audited_without_attempt(audit, attempts)).distinct()
+    nothing = F.lit(None)
+    order = ["processed_at", "status", "bronze_records", "valid_records", "invalid_records", "silver_records"]
+    runs = attempts.select("batch_id", F.struct("started_at", "attempt_id", "status").alias("run"))
+    audits = audit.select("batch_id", F.struct(*order).alias("audited"))
+    both = runs.withColumn("audited", nothing.cast(audits.schema["audited"].dataType)).unionByName(
+        audits.withColumn("run", nothing.cast(runs.schema["run"].dataType))
+    )
+    latest = both.groupBy("batch_id").agg(F.max("run").alias("run"), F.max("audited").alias("audited"))
+    audited_only = F.col("run").isNull() & _successful_status(F.col("audited.status"))
+    return latest.filter(F.col("run.status").isin(*COMPLETED_ATTEMPT_STATUSES) | audited_only).select("batch_id")
 
 
 def pending_batches(discovered: DataFrame, completed: DataFrame) -> DataFrame:
