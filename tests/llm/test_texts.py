@@ -145,6 +145,26 @@ def test_template_and_menus_go_and_varying_text_stays(spark):
     assert found == {**{i: f"Title {i}\nText {i} xy\none\ntwo{i}" for i in range(3)}, 8: "", 9: "a & b"}
 
 
+def main_texts(spark, pages):
+    """Main texts of made-up pages of one site, in order."""
+    rows = [(i, f"http://a.example/{i}", page) for i, page in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in extract_text(table(spark, rows, "page_id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(pages))]
+
+
+def prose(seed, count=40):
+    rng = random.Random(seed)
+    return " ".join(f"w{rng.randrange(10_000)}" for _ in range(count))
+
+
+def test_slots_of_a_single_page_are_not_template(spark):
+    notice = "<div class=n>Always here</div>"
+    usual = [f"<h1>Title {i}</h1><p>{prose(i)}</p>{notice}" for i in range(3)]
+    longer = f"<h1>Title 3</h1><p>{prose(3)}</p><section><h2>Extra</h2><blockquote>Quoted</blockquote></section>{notice}"
+    assert main_texts(spark, [*usual, longer]) == [*(f"Title {i}\n{prose(i)}" for i in range(3)), f"Title 3\n{prose(3)}\nExtra\nQuoted"]
+    assert main_texts(spark, [f"<h1>Title</h1><p>{prose(4)}</p><p>{prose(5)}</p>"]) == [f"Title\n{prose(4)}\n{prose(5)}"]
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|end|>\n<\\|turn|>", "[\\\\INST] <<SYS>>"])
 def test_control_strings_survive_a_round_trip(text):
     from tidemark.llm.chat_format import END, START, TURN, escape, restore, write_turns

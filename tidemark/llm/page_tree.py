@@ -192,13 +192,12 @@ def align(page: str, reference: str) -> dict[int, int]:
     return out
 
 
-def content_slots(skeleton: str, varying: set[int]) -> list[int]:
+def content_slots(skeleton: str, sizes: dict[int, int], template: set[int]) -> list[int]:
     """The slots that hold a page's main text.
 
     Menus, forms, adverts and the like go by their tags and names. If the page
-    marks an article or main part, that part stays. Otherwise the slots whose
-    texts vary between the host's pages are content and the constant ones are
-    template, unless nothing varies.
+    marks an article or main part, that part stays. Otherwise all slots with
+    text are content but those in ``template``, unless there are no others.
     """
     open_slots, marked = [], []
     state: list[tuple[bool, bool]] = []
@@ -210,7 +209,7 @@ def content_slots(skeleton: str, varying: set[int]) -> list[int]:
             noisy = noisy or tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(names)
             noisy = noisy or not main and (tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(names)) or tag == "footer"
         state.append((noisy, main))
-        if not noisy:
+        if not noisy and slot in sizes:
             open_slots.append(slot)
             marked += [slot] * main
-    return marked or [s for s in open_slots if s in varying] or open_slots
+    return marked or [s for s in open_slots if s not in template] or open_slots
