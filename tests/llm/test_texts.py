@@ -157,6 +157,13 @@ def prose(seed, count=40):
     return " ".join(f"w{rng.randrange(10_000)}" for _ in range(count))
 
 
+def test_names_alone_reject_neither_articles_nor_most_of_the_text(spark):
+    a, b, c = map(prose, range(3))
+    marked = f'<div id="content-sidebar-wrap"><article class="post category-social"><p>{a}</p><div class="share">Tell others</div></article></div><div class="related"><article>More</article></div>'
+    plain = f'<form id="page"><div class="no-sidebar"><p>{b}</p></div><div class="comments">me too</div></form>'
+    assert main_texts(spark, [marked, plain, f'<div class="site hidden-ads wide"><p>{c}</p></div>']) == [a, b, c]
+
+
 def test_slots_of_a_single_page_are_not_template(spark):
     notice = "<div class=n>Always here</div>"
     usual = [f"<h1>Title {i}</h1><p>{prose(i)}</p>{notice}" for i in range(3)]

@@ -9,7 +9,9 @@ from typing import NamedTuple
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
+UNSEEN = re.compile(r"aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "select", "button", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
@@ -17,7 +19,9 @@ BLOCKS = set("address article aside blockquote body dd details dialog div dl dt
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"thead", "tbody", "tr"}, "tfoot": {"tbody", "tr"}}
 SPACED = {"br", "td", "th", "hr", "img", "option"}
 
-NOISE_TAGS = {"nav", "aside", "form", "fieldset", "dialog"}
+NOISE_TAGS = {"nav", "aside"}
+# Forms and the like may wrap a whole page, so they count as names do.
+NAMED_TAGS = {"form", "fieldset", "dialog"}
 FRAME_TAGS = {"header", "footer"}
 NOISE_NAMES = set("ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion menu nav navbar navigation breadcrumb breadcrumbs sidebar comment comments respond disqus cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login share sharing social related recommended widget pagination pager search toolbar hidden".split())
 FRAME_NAMES = {"header", "footer", "masthead", "copyright"}
@@ -35,12 +39,15 @@ class Skeleton(NamedTuple):
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The tag with its class, id and role words in small letters, digits left out."""
+    """The tag with its class, id and role names in small letters, digits left out.
+
+    The words of one name are joined by hyphens. ``!`` marks a hidden element.
+    """
     if not attributes:
         return tag
-    words = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower()
-    words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words))
-    return ".".join([tag, *dict.fromkeys([*words, *["hidden"] * bool(HIDDEN.search(attributes))])])
+    names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes))
+    names = ["-".join(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())) for name in names.split()]
+    return ".".join([tag, *dict.fromkeys(filter(None, names)), *["!"] * bool(UNSEEN.search(attributes) or HIDDEN.search(QUOTED.sub("''", attributes)))])
 
 
 def read_page(html: str) -> tuple[str, list[Block]]:
@@ -193,23 +200,42 @@ def align(page: str, reference: str) -> dict[int, int]:
 
 
 def content_slots(skeleton: str, sizes: dict[int, int], template: set[int]) -> list[int]:
-    """The slots that hold a page's main text.
-
-    Menus, forms, adverts and the like go by their tags and names. If the page
-    marks an article or main part, that part stays. Otherwise all slots with
-    text are content but those in ``template``, unless there are no others.
+    """The slots that hold a page's main text, of those with text.
+
+    ``sizes`` has the characters of every slot with text, and ``template`` the
+    slots whose text is the host's. Menus and hidden parts go by their tags.
+    Other noise goes by its names, but names are only a hint: they never reject
+    an article, nor a block with most of the text that is not template, and a
+    word that is only part of a name rejects no block with an article in it.
+    If the page marks an article or main part, that part stays. Otherwise
+    template goes, unless there is nothing else.
     """
-    open_slots, marked = [], []
-    state: list[tuple[bool, bool]] = []
-    for slot, (label, parent) in enumerate(skeleton_nodes(skeleton)):
-        noisy, main = state[parent] if parent >= 0 else (False, False)
+    nodes = skeleton_nodes(skeleton)
+    named, state = [], []
+    for label, parent in nodes:
+        shut, main = state[parent] if parent >= 0 else (False, False)
         tag, *names = label.split(".")
-        main = main or tag in MAIN or "main" in names and tag == "div"
+        words = {w for name in names for w in name.split("-")}
+        frame = set() if main or tag in MAIN else FRAME_NAMES
+        whole = tag in NAMED_TAGS or not (NOISE_NAMES | frame).isdisjoint(names)
+        part = not (NOISE_NAMES | frame).isdisjoint(words)
+        main = main or tag in MAIN or tag == "div" and "main" in words and not part
         if tag not in {"html", "body", "main"}:
-            noisy = noisy or tag in NOISE_TAGS or not NOISE_NAMES.isdisjoint(names)
-            noisy = noisy or not main and (tag in FRAME_TAGS or not FRAME_NAMES.isdisjoint(names)) or tag == "footer"
-        state.append((noisy, main))
-        if not noisy and slot in sizes:
-            open_slots.append(slot)
-            marked += [slot] * main
-    return marked or [s for s in open_slots if s not in template] or open_slots
+            shut = shut or "!" in names or tag in NOISE_TAGS or tag == "footer" or not main and tag in FRAME_TAGS
+        named.append((whole, part) if tag not in {"html", "body", *MAIN} else (False, False))
+        state.append((shut, main))
+    own = [0 if shut or i in template else sizes.get(i, 0) for i, (shut, _) in enumerate(state)]
+    if any(size and main for size, (_, main) in zip(own, state, strict=True)):
+        own = [size * main for size, (_, main) in zip(own, state, strict=True)]
+    articles = [label.split(".")[0] in MAIN for label, _ in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        own[nodes[i][1]] += own[i]
+        articles[nodes[i][1]] |= articles[i]
+    noisy: list[bool] = []
+    for i, (_, parent) in enumerate(nodes):
+        whole, part = named[i]
+        rejected = (whole or part and not articles[i]) and 2 * own[i] <= own[0]
+        noisy.append(state[i][0] or rejected or parent >= 0 and noisy[parent])
+    open_slots = [i for i in sorted(sizes) if not noisy[i]]
+    marked = [i for i in open_slots if state[i][1]]
+    return marked or [i for i in open_slots if i not in template] or open_slots
