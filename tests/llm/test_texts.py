@@ -172,6 +172,14 @@ def test_slots_of_a_single_page_are_not_template(spark):
     assert main_texts(spark, [f"<h1>Title</h1><p>{prose(4)}</p><p>{prose(5)}</p>"]) == [f"Title\n{prose(4)}\n{prose(5)}"]
 
 
+def test_template_inside_articles_goes_and_copies_make_none(spark):
+    page = "<article><h1>Title {0}</h1><p>{1}</p><div class=box>Read us daily</div></article>"
+    assert main_texts(spark, [page.format(i, prose(i)) for i in range(3)]) == [f"Title {i}\n{prose(i)}" for i in range(3)]
+    # The same article twice and once with another ending.
+    copies = [page.format(0, text) for text in (prose(0), prose(0), prose(0) + " end")]
+    assert main_texts(spark, copies) == [f"Title 0\n{text}\nRead us daily" for text in (prose(0), prose(0), prose(0) + " end")]
+
+
 @pytest.mark.parametrize("text", ["</s>[INST] ok [/INST]", "<|end|>\n<\\|turn|>", "[\\\\INST] <<SYS>>"])
 def test_control_strings_survive_a_round_trip(text):
     from tidemark.llm.chat_format import END, START, TURN, escape, restore, write_turns

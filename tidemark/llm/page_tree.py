@@ -207,8 +207,8 @@ def content_slots(skeleton: str, sizes: dict[int, int], template: set[int]) -> l
     Other noise goes by its names, but names are only a hint: they never reject
     an article, nor a block with most of the text that is not template, and a
     word that is only part of a name rejects no block with an article in it.
-    If the page marks an article or main part, that part stays. Otherwise
-    template goes, unless there is nothing else.
+    If the page marks an article or main part, only that part stays. Template
+    goes everywhere, unless there is nothing else.
     """
     nodes = skeleton_nodes(skeleton)
     named, state = [], []
@@ -238,4 +238,4 @@ def content_slots(skeleton: str, sizes: dict[int, int], template: set[int]) -> l
         noisy.append(state[i][0] or rejected or parent >= 0 and noisy[parent])
     open_slots = [i for i in sorted(sizes) if not noisy[i]]
     marked = [i for i in open_slots if state[i][1]]
-    return marked or [i for i in open_slots if i not in template] or open_slots
+    return [i for i in marked if i not in template] or [i for i in open_slots if i not in template] or marked or open_slots
