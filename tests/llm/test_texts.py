@@ -137,6 +137,14 @@ def test_toxicity_finds_learned_and_misspelt_terms(spark):
     assert toxicity.learn_toxicity(table(spark, rows), labels.limit(0)).score([[0.0] * 4])[0] < 0.01
 
 
+def test_misspelt_terms_count_unless_they_are_other_words(spark):
+    # Invented insults; "stonk" is one letter from a word that harmless texts use, and one harmless text quotes "blargon".
+    rows = [(i, f"green stone {'you blargon stonk' if i % 2 else 'river'} {i}") for i in range(200)] + [(200, "he wrote blargon")]
+    labels = table(spark, [(i, i % 2) for i in range(201)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(table(spark, rows), labels)
+    assert {"blargon", "stonk"} <= set(model.terms) and "blargon" in model.fuzzy and "stonk" not in model.fuzzy
+
+
 def test_template_and_menus_go_and_varying_text_stays(spark):
     # Made-up pages of one site without a marked article.
     page = "<body><div id=top-menu>Home</div><div class=c><h2>Title {0}</h2><p>Text&nbsp;{0} <b>x</b>y<ul><li>one<li>two{0}</ul></div><div>Always here</div><div class=comments><p>me too</p></div></body>"

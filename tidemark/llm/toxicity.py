@@ -95,18 +95,28 @@ class FuzzyTrie:
         self.moves[at][letter] = to = self._number(self._skips(after))
         return to
 
-    def match(self, word: str) -> Match | None:
-        """The heaviest term that the word begins with, else one within an edit of it."""
+    def _read(self, word: str) -> tuple[int, Match | None]:
+        """The state after the word, and the heaviest term that the word begins with."""
         at, best = self.first, None
         for letter in word:
             to = self.moves[at].get(letter)
             at = self._move(at, letter) if to is None else to
             if not at:
-                return best
+                break
             if (found := self.begins[at]) and (not best or found[1] > best[1]):
                 best = found
+        return at, best
+
+    def match(self, word: str) -> Match | None:
+        """The heaviest term that the word begins with, else one within an edit of it."""
+        at, best = self._read(word)
         return best or self.equals[at]
 
+    def misspelt(self, word: str) -> set[str]:
+        """All terms within an edit of a word that begins with none."""
+        at, best = self._read(word)
+        return set() if best else {t for n, e in self.states[at] if e and (t := self.ends.get(n)) in self.fuzzy}
+
     def matches(self, words: Iterable[str]) -> dict[str, Match]:
         if len(self.words) > REMEMBERED_WORDS:
             self.restart()
@@ -202,14 +212,27 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
     return {r["term"]: r["weight"] for r in found if r["term"] not in dropped}
 
 
-def chance_matches(sample: DataFrame, terms: dict[str, float]) -> set[str]:
-    """Terms that harmless documents of the sample come within an edit of."""
+def chance_matches(sample: DataFrame, terms: dict[str, float], fuzzy: frozenset[str]) -> set[str]:
+    """Terms whose misspelt forms are mostly other words, as harmless documents have them too.
+
+    Misspelt forms count by a share of their term's weight, so they must have
+    that share of the least weight. One harmless document alone proves nothing.
+    """
 
     def run(rows: dict[str, list]) -> dict[str, list]:
-        trie = FuzzyTrie(terms, terms)
-        return {"term": [t for text in rows["text"] for t in {m[0] for m in trie.matches({*WORD.findall((text or "").lower())}).values()}]}
+        trie = FuzzyTrie(terms, fuzzy)
+        out: dict[str, list] = {"term": [], "toxic": []}
+        for toxic, text in zip(rows["toxic"], rows["text"], strict=True):
+            hits = trie.matches({*WORD.findall((text or "").lower())})
+            near = {t for word, (term, _) in hits.items() if not word.startswith(term) for t in trie.misspelt(word)}
+            out["term"] += near
+            out["toxic"] += [toxic] * len(near)
+        return out
 
-    return {r["term"] for r in map_rows(sample.filter("toxic = 0").select("text"), run, "term string").distinct().collect()}
+    size = sample.agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")).first()
+    found = map_rows(sample.select("toxic", "text"), run, "term string, toxic int").groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+    weight = lambda r: math.log((r["a"] + 1) / (size["a"] + 1)) - math.log(r["b"] / (size["b"] + 1))
+    return {r["term"] for r in found.filter("b > 1").collect() if weight(r) < LEAST_WEIGHT * MISSPELT_SHARE}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, key: str = "doc_id", text: str = "text", toxic: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
@@ -228,7 +251,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column | None
     sample = keep(rows.join(F.broadcast(chosen), "key"), "toxicity-sample")
     terms = learn_terms(sample)
     fuzzy = frozenset(t for t in terms if len(t) >= SHORTEST_FUZZY)
-    fuzzy -= chance_matches(sample, {t: terms[t] for t in fuzzy}) if fuzzy else set()
+    fuzzy -= chance_matches(sample, terms, fuzzy) if fuzzy else set()
 
     def run(rows: dict[str, list]) -> dict[str, list]:
         trie = FuzzyTrie(terms, fuzzy)
