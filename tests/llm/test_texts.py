@@ -145,6 +145,14 @@ def test_misspelt_terms_count_unless_they_are_other_words(spark):
     assert {"blargon", "stonk"} <= set(model.terms) and "blargon" in model.fuzzy and "stonk" not in model.fuzzy
 
 
+def test_every_term_with_enough_evidence_is_learned(spark):
+    rng = random.Random(9)
+    # Invented insults, whose beginnings alone are over 700 candidates.
+    insults = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12)) for _ in range(80)]
+    rows = [(i, i % 2, " ".join(rng.sample(insults, 40)) if i % 2 else "green river") for i in range(200)]
+    assert set(toxicity.learn_terms(table(spark, rows, "key long, toxic int, text string"))) == set(insults)
+
+
 def test_template_and_menus_go_and_varying_text_stays(spark):
     # Made-up pages of one site without a marked article.
     page = "<body><div id=top-menu>Home</div><div class=c><h2>Title {0}</h2><p>Text&nbsp;{0} <b>x</b>y<ul><li>one<li>two{0}</ul></div><div>Always here</div><div class=comments><p>me too</p></div></body>"

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import filter_text, keep, map_rows
 
 SAMPLE_ROWS = 10_000
-MOST_TERMS = 400
 LEAST_EVIDENCE = 20.0
 LEAST_WEIGHT = 1.6
 SHORTEST_TERM, LONGEST_TERM = 4, 12
@@ -202,14 +201,13 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
         .filter(a > 0)
         .withColumn("weight", F.log((a + 0.5) / (toxic + 1)) - F.log((b + 0.5) / (other + 1)))
         .filter((evidence >= LEAST_EVIDENCE) & (F.col("weight") >= LEAST_WEIGHT))
-        .orderBy(evidence.desc(), "term")
-        .limit(MOST_TERMS)
-        .collect()
+        .select("term", "a", "weight")
     )
-    support = {r["term"]: r["a"] for r in found}
+    found = keep(found, "toxicity-terms")
     # A term that nearly always continues in one way is known by its longer form alone.
-    dropped = {t[:-1] for t, n in support.items() if n >= 0.95 * support.get(t[:-1], math.inf)}
-    return {r["term"]: r["weight"] for r in found if r["term"] not in dropped}
+    longer = found.groupBy(F.expr("left(term, length(term) - 1)").alias("term")).agg(F.max("a").alias("longer"))
+    kept = found.join(longer, "term", "left").filter(F.coalesce(F.col("longer") < 0.95 * F.col("a"), F.lit(True)))
+    return {r["term"]: r["weight"] for r in kept.orderBy("term").collect()}
 
 
 def chance_matches(sample: DataFrame, terms: dict[str, float], fuzzy: frozenset[str]) -> set[str]:
