@@ -72,6 +72,12 @@ def test_mix_meets_targets_and_writes_what_it_counts(spark):
     assert source_mix.mix_sources(table(spark, [], "doc_id long, source string, text string")).count() == 0
 
 
+def test_mix_takes_a_pass_that_rounding_completes(spark):
+    docs = table(spark, [(1, "a", "one two three")], "doc_id long, source string, text string")
+    found = source_mix.mix_sources(docs, weights=(1.0,), share=0.9).select("mix.*").first()
+    assert (round(found["target"], 6), found["taken"]) == (2.7, 3)
+
+
 def test_near_copies_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]

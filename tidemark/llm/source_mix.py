@@ -87,8 +87,10 @@ def source_borders(drawn: DataFrame, weights: tuple[float, ...], share: float, m
     """
     ranges = keep(drawn.groupBy("source", "range").agg(F.sum("size").alias("size")), "mix-ranges")
     targets = source_targets(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most)
-    passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    targets = keep(targets.withColumn("passes", passes).withColumn("budget", F.round("target").cast("long") - passes * F.col("source_size")), "mix-targets")
+    # Passes and budget both follow from whole words, so that the budget is always less than a pass.
+    words = F.round("target").cast("long")
+    passes = F.floor(words / F.greatest("source_size", F.lit(1)))
+    targets = keep(targets.withColumn("passes", passes).withColumn("budget", words - passes * F.col("source_size")), "mix-targets")
     order = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     edge = (
         ranges.filter("size > 0")
