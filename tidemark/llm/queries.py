@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
+    block_repeats,
     box_search,
     byte_pairs,
     chat_format,
+    chat_repair,
+    filter_audit,
     near_copies,
     page_text,
     personal_data,
@@ -110,3 +113,25 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur again."""
     found = repeats.remove_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_known_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has."""
+    found = block_repeats.remove_known_passages(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.col("kept").alias("text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every language of the documents, in all orders."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns of all ``conversations`` (conv_id)."""
+    reports, repaired = chat_repair.repair_conversations(turns)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    pieces = repaired.select("conv_id", F.struct("span", F.concat_ws("\n", lines).alias("text")).alias("piece"))
+    texts = pieces.groupBy("conv_id").agg(F.concat_ws("\n", F.sort_array(F.collect_list("piece"))["text"]).alias("repaired"))
+    found = conversations.select("conv_id").distinct().join(reports, "conv_id", "left").join(texts, "conv_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in chat_repair.REPORT]
+    return found.select("conv_id", *counts, F.coalesce("audit", F.lit("")).alias("audit"), F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
