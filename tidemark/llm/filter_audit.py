@@ -47,7 +47,9 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     """
     again = keep(docs.groupBy("hash").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select("hash"), "repeated-hashes")
     shared = docs.join(again, "hash", "left_semi")
-    first = shared.groupBy("hash", "text").agg(F.min("key").alias("first")).select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first")
+    first = shared.groupBy("hash", "text").agg(F.min("key").alias("first"))
+    # Written first, the join reads it like any table, and the copies of one text can be split.
+    first = keep(first.select(F.col("hash").alias("first_hash"), F.col("text").alias("first_text"), "first"), "repeated-texts")
     same = (F.col("hash") == F.col("first_hash")) & (F.col("text") == F.col("first_text")) & (F.col("first") < F.col("key"))
     return shared.join(first, same, "left_semi")
 
