@@ -30,7 +30,7 @@ WINDOW, BLOCK = 13, 7
 ROWS_PER_PART = 4_000_000
 BYTES_A_WORD = 6
 CHUNK = 2 << 20
-PACKED = "part int, key long, keys binary, hashes binary"
+PACKED = "part int, settled boolean, keys binary, hashes binary"
 LAST = np.iinfo(np.int64).max
 
 
@@ -88,42 +88,46 @@ def spread(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     return np.repeat(values, np.diff(np.append(groups, count)))
 
 
-def packed(part: np.ndarray, keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows to compare, one packed row for each part."""
+def packed(part: np.ndarray, keys: np.ndarray, hashes: np.ndarray, settled: bool = False) -> pa.RecordBatch:
+    """Keys and their hashes, one packed row for each part."""
     order = np.lexsort((keys, part))
     part = part[order]
-    _, own = by_key(part, keys[order])
-    parts, codes = by_key(part, hashes[order])
-    return pa.RecordBatch.from_arrays([parts.cast(pa.int32()), pa.nulls(len(parts), pa.int64()), own, codes], ["part", "key", "keys", "hashes"])
+    parts, own = by_key(part, keys[order])
+    _, codes = by_key(part, hashes[order])
+    return pa.RecordBatch.from_arrays([parts.cast(pa.int32()), pa.array([settled] * len(parts)), own, codes], ["part", "settled", "keys", "hashes"])
 
 
-def settled(parts: int, keys: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    """Rows that need no comparing, one packed row for each key, dealt evenly."""
-    order = np.argsort(keys, kind="stable")
-    own, codes = by_key(keys[order], hashes[order])
-    part = (mixed(np.asarray(own).view(np.uint64)) % np.uint64(parts)).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(part), own, pa.nulls(len(own), pa.binary()), codes], ["part", "key", "keys", "hashes"])
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which all hashes of a key meet."""
+    return (mixed(keys.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], kind: str) -> tuple[np.ndarray, np.ndarray]:
+    keys, hashes = [np.zeros(0, np.int64)], [np.zeros(0, kind)]
+    for batch in batches:
+        keys += [np.frombuffer(v.as_buffer(), np.int64) for v in batch.column("keys")]
+        hashes += [np.frombuffer(v.as_buffer(), kind) for v in batch.column("hashes")]
+    return np.concatenate(keys), np.concatenate(hashes)
 
 
 def compared(rows: DataFrame, parts: int, kind: str, choose: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, hashes) for the rows that ``choose`` takes of those with parts of the hash range in common."""
+    """(key, hashes) of what ``choose`` takes from each part of the hash range and of what is settled."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, hashes = [np.zeros(0, np.int64)], [np.zeros(0, kind)]
+        waiting = []
         for batch in batches:
-            sure = batch.filter(pc.is_valid(batch.column("key")))
-            if sure.num_rows:
-                yield sure.select(["key", "hashes"])
-            for own, codes in zip(batch.column("keys"), batch.column("hashes"), strict=True):
-                if own.is_valid:
-                    keys.append(np.frombuffer(own.as_buffer(), np.int64))
-                    hashes.append(np.frombuffer(codes.as_buffer(), kind))
-        taken, codes = choose(np.concatenate(keys), np.concatenate(hashes))
-        order = np.argsort(taken, kind="stable")
-        yield pa.RecordBatch.from_arrays(list(by_key(taken[order], codes[order])), ["key", "hashes"])
+            yield batch.filter(batch.column("settled"))
+            waiting.append(batch.filter(pc.invert(batch.column("settled"))))
+        keys, hashes = choose(*unpacked(waiting, kind))
+        yield packed(part_of(keys, parts), keys, hashes, settled=True)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, hashes = unpacked(batches, kind)
+        order = np.argsort(keys, kind="stable")
+        yield pa.RecordBatch.from_arrays(list(by_key(keys[order], hashes[order])), ["key", "hashes"])
 
-    found = rows.repartitionById(parts, F.col("part")).mapInArrow(match, "key long, hashes binary")
-    return found.groupBy("key").agg(F.collect_list("hashes").alias("hashes"))
+    found = rows.repartitionById(parts, F.col("part")).mapInArrow(match, PACKED)
+    return found.repartitionById(parts, F.col("part")).mapInArrow(gather, "key long, hashes binary")
 
 
 def hit_blocks(docs: DataFrame, parts: int) -> DataFrame:
@@ -154,7 +158,7 @@ def hit_blocks(docs: DataFrame, parts: int) -> DataFrame:
             sent[firsts[firsts < LAST]] = True
             yield packed(part[sent], keys[sent], codes[sent])
             if shared.any():
-                yield settled(parts, keys[shared], codes[shared] & ~block)
+                yield packed(part_of(keys[shared], parts), keys[shared], codes[shared] & ~block, settled=True)
 
     def choose(keys: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, keys, blocks, groups = distinct(codes & ~block, keys, (codes & block).astype(bool))
@@ -178,7 +182,7 @@ def repeated_windows(docs: DataFrame, hits: DataFrame, parts: int) -> DataFrame:
             hit = np.zeros(len(words.hashes) + 1, np.int64)
             for first, count, found in zip(words.first, words.counts, batch.column("hashes").to_pylist(), strict=True):
                 last = first + max(count - BLOCK + 1, 0)
-                hit[first:last] = np.isin(runs[first:last], np.frombuffer(b"".join(found), "<u4"))
+                hit[first:last] = np.isin(runs[first:last], np.frombuffer(found, "<u4"))
             before = np.cumsum(hit) - hit
             start = words.whole(WINDOW)
             start = start[before[start + WINDOW - BLOCK + 1] > before[start]]
@@ -190,7 +194,7 @@ def repeated_windows(docs: DataFrame, hits: DataFrame, parts: int) -> DataFrame:
             sent[groups] = True
             yield packed((mixed(hashes[sent], 3) % np.uint64(parts)).astype(np.int64), keys[sent], hashes[sent])
             if not sent.all():
-                yield settled(parts, keys[~sent], hashes[~sent])
+                yield packed(part_of(keys[~sent], parts), keys[~sent], hashes[~sent], settled=True)
 
     def choose(keys: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes, keys, _, groups = distinct(codes, keys)
@@ -230,7 +234,7 @@ def remove_known_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
             rows = [[len(own := t.split()), 0, b" ".join(own).decode()] for t in texts]
             for i, first, count in zip(cut, words.first, words.counts, strict=True):
                 last = first + max(count - WINDOW + 1, 0)
-                starts = np.flatnonzero(np.isin(runs[first:last], np.frombuffer(b"".join(removed[i]), "<u8")))
+                starts = np.flatnonzero(np.isin(runs[first:last], np.frombuffer(removed[i], "<u8")))
                 edges = np.bincount(starts, minlength=count + 1)[: count + 1] - np.bincount(starts + WINDOW, minlength=count + 1)[: count + 1]
                 covered = np.cumsum(edges)[:count] > 0
                 left = [w for w, gone in zip(texts[i].split(), covered.tolist(), strict=True) if not gone]
