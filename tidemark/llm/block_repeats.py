@@ -116,7 +116,8 @@ def compared(rows: DataFrame, parts: int, kind: str, choose: Callable[[np.ndarra
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
-            yield batch.filter(batch.column("settled"))
+            done = batch.filter(batch.column("settled"))
+            yield pa.RecordBatch.from_arrays(done.columns, done.schema.names)  # one schema for all batches
             waiting.append(batch.filter(pc.invert(batch.column("settled"))))
         keys, hashes = choose(*unpacked(waiting, kind))
         yield packed(part_of(keys, parts), keys, hashes, settled=True)
