@@ -61,6 +61,12 @@ def test_one_passage_in_every_document_and_one_long_text(spark):
     assert removal(spark, rows) == plain_removal(rows)
 
 
+def test_parts_without_any_repeat(spark, monkeypatch):
+    monkeypatch.setattr(block_repeats, "ROWS_PER_PART", 20)
+    rows = [(i, " ".join(f"{i}-{j}" for j in range(20))) for i in range(10)] + [(10, " ".join(f"3-{j}" for j in range(14)))]
+    assert removal(spark, rows) == plain_removal(rows)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert removal(spark, []) == []
     docs = spark.createDataFrame([(1, "a", "b", 2)], "id long, body string, text string, key int")

@@ -94,7 +94,7 @@ def packed(part: np.ndarray, keys: np.ndarray, hashes: np.ndarray, settled: bool
     part = part[order]
     parts, own = by_key(part, keys[order])
     _, codes = by_key(part, hashes[order])
-    return pa.RecordBatch.from_arrays([parts.cast(pa.int32()), pa.array([settled] * len(parts)), own, codes], ["part", "settled", "keys", "hashes"])
+    return pa.RecordBatch.from_arrays([parts.cast(pa.int32()), pa.array([settled] * len(parts), pa.bool_()), own, codes], ["part", "settled", "keys", "hashes"])
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -117,7 +117,7 @@ def compared(rows: DataFrame, parts: int, kind: str, choose: Callable[[np.ndarra
         waiting = []
         for batch in batches:
             done = batch.filter(batch.column("settled"))
-            yield pa.RecordBatch.from_arrays(done.columns, done.schema.names)  # one schema for all batches
+            yield pa.RecordBatch.from_arrays(done.columns, done.schema.names)
             waiting.append(batch.filter(pc.invert(batch.column("settled"))))
         keys, hashes = choose(*unpacked(waiting, kind))
         yield packed(part_of(keys, parts), keys, hashes, settled=True)
