@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -115,8 +116,12 @@ def test_sketches_never_differ_more_than_their_sets():
             assert near_copies.sketches_differ(x, y) <= len(np.setxor1d(a, b))
 
 
-def test_repeats_equal_brute_force(spark):
-    rows = [*ODD, *made_texts(5, 60), (90, "shti " * 700)]
+@pytest.mark.parametrize("often", [(0, 1), (2, 3), (16, 1000)])
+def test_repeats_equal_brute_force(spark, monkeypatch, often):
+    monkeypatch.setattr(repeats, "OFTEN_IN_CHUNK", often[0])
+    monkeypatch.setattr(repeats, "OFTEN", often[1])
+    shared = made_texts(8, 1)[0][1] + "".join(chr(97 + i * i % 26) for i in range(450))
+    rows = [*ODD, *made_texts(5, 60), (90, "shti " * 700), *((200 + i, f"{i} {shared}{i}") for i in range(30))]
     seen = defaultdict(int)
     data = {k: (t or "").encode() for k, t in rows}
     for d in data.values():
@@ -130,6 +135,14 @@ def test_repeats_equal_brute_force(spark):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+def test_a_very_long_run_of_one_character(spark):
+    rows = [(1, "a" + "-" * 2_000_000 + "b"), (2, "no repeat")]
+    began = time.monotonic()
+    found = {r["doc_id"]: r for r in repeats.remove_repeats(table(spark, rows)).collect()}
+    assert (bytes(found[1]["kept"]), found[1]["n_removed"], found[1]["n_spans"]) == (b"ab", 2_000_000, 1)
+    assert time.monotonic() - began < 60
+
+
 def test_toxicity_finds_learned_and_misspelt_terms(spark):
     rng = random.Random(6)
     plain = lambda: " ".join(rng.choice(["river", "stone", "green", "walks", "under"]) for _ in range(30))

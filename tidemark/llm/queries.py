@@ -112,7 +112,9 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the long strings that occur again."""
     found = repeats.remove_repeats(table(spark, folder, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # Cutting bytes may cut a character; its rest shows as a replacement character.
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
 
 
 def without_known_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,10 @@ lists its intervals, groups of places that agree for some length after the
 anchor. Within each interval the texts before the anchor are compared: where
 some place extends to the left in the same way far enough, the windows
 that both cover are repeated, and every place of the group is marked.
+
+Anchors with very many places, as in a passage that half of all texts share or in
+a long line of dashes, don't meet in one group. Their windows are hashed and
+counted instead, combined in every chunk of texts before they travel.
 """
 
 from __future__ import annotations
@@ -24,12 +28,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import keep, slices
+from tidemark.llm.block_repeats import PACKED, compared, distinct, packed, part_of, utf8
 from tidemark.llm.shingles import BYTE_VALUES, INVERSE, ODD, mixed, powers
 
 LENGTH, GRAM = 400, 128
 ROWS_PER_PART = 1_000_000
 PLACE_BITS = 26  # a chunk of texts is shorter than 2**26 bytes, or is one text
-SEGMENT_TYPE = "array<struct<anchor:long,start:int,stop:int,lead:int>>"
+# Places of an anchor in one chunk of texts, and in all, from which on it is frequent.
+OFTEN_IN_CHUNK, OFTEN = 16, 1000
+
+
+def rolling(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash for every string of ``width`` bytes."""
+    total = np.cumsum(np.append(np.uint64(0), BYTE_VALUES[data] * powers(ODD, len(data))[: len(data)]), dtype=np.uint64)
+    count = max(len(data) - width + 1, 0)
+    return mixed((total[width : width + count] - total[:count]) * powers(INVERSE, count)[:count])
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -43,8 +56,7 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     bits = max(PLACE_BITS, int(len(data)).bit_length())
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
-    total = np.cumsum(np.append(np.uint64(0), BYTE_VALUES[data] * powers(ODD, len(data))), dtype=np.uint64)
-    grams = mixed((total[GRAM:] - total[:-GRAM]) * powers(INVERSE, len(data) - GRAM + 1))
+    grams = rolling(data, GRAM)
     # Hash and place in one number: the smallest is the first of the smallest hashes.
     ranked = grams >> np.uint64(bits) << np.uint64(bits) | np.arange(len(grams), dtype=np.uint64)
     width = LENGTH - GRAM + 1
@@ -98,33 +110,88 @@ def repeated_starts(texts: list[bytes], leads: list[int]) -> list[list[tuple[int
 
 
 def repeated_anchors(docs: DataFrame, parts: int) -> DataFrame:
-    """(key, segments) of the documents in which an anchor occurs that occurs again somewhere."""
-    columns = [("keys", "<i8"), ("anchors", "<i8"), ("starts", "<u4"), ("stops", "<u4"), ("leads", "<u2")]
+    """(key, segments) of the documents in which an anchor occurs that occurs again somewhere.
+
+    Segments of frequent anchors are marked ``often``; neighbours among them are one.
+    """
+    columns = [("keys", "<i8"), ("anchors", "<i8"), ("starts", "<u4"), ("stops", "<u4"), ("leads", "<u2"), ("often", "?")]
     names = [c for c, _ in columns]
 
+    def packed_rows(part: np.ndarray, rows: list[np.ndarray], settled: bool) -> Iterator[pa.RecordBatch]:
+        for p in np.unique(part):
+            mine = part == p
+            packs = (pa.array([r[mine].astype(t).tobytes()]) for r, (_, t) in zip(rows, columns, strict=True))
+            yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), pa.array([settled]), *packs], ["part", "settled", *names])
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 20):
-            owner, anchor, start, stop, lead = anchors([(t or "").encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()])
+            owner, anchor, start, stop, lead = anchors(utf8(batch))
+            keys = np.asarray(batch.column("key"))[owner]
+            _, first, which, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+            often = counts[which] > OFTEN_IN_CHUNK
+            # Of an anchor that is frequent here, one place tells the other chunks so.
+            sent = ~often
+            sent[first] = True
             part = (mixed(anchor.view(np.uint64), 7) % np.uint64(parts)).astype(np.int64)
-            rows = [np.array(batch.column("key").to_pylist(), np.int64)[owner], anchor, start, stop, lead]
-            for p in np.unique(part):
-                mine = part == p
-                yield pa.RecordBatch.from_arrays([pa.array([p], pa.int32()), *(pa.array([r[mine].astype(t).tobytes()]) for r, (_, t) in zip(rows, columns, strict=True))], ["part", *names])
+            yield from packed_rows(part[sent], [r[sent] for r in (keys, anchor, start, stop, lead, often)], False)
+            if often.any():
+                own, low, high = owner[often], start[often], stop[often]
+                begins = np.append(True, (own[1:] != own[:-1]) | (low[1:] != high[:-1] + 1))
+                begin, end = np.flatnonzero(begins), np.flatnonzero(np.append(begins[1:], True))
+                ranges, none = keys[often][begin], np.zeros(len(begin), np.int64)
+                yield from packed_rows(part_of(ranges, parts), [ranges, none, low[begin], high[end], none, none == 0], True)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[] for _ in columns]
+        held: list[list[list[np.ndarray]]] = [[[] for _ in columns] for _ in range(2)]
         for batch in batches:
-            for into, (name, kind) in zip(held, columns, strict=True):
-                into += [np.frombuffer(v, kind) for v in batch.column(name).to_pylist()]
-        if held[0]:
-            rows = [np.concatenate(h) for h in held]
-            _, which, counts = np.unique(rows[1], return_inverse=True, return_counts=True)
-            again = counts[which] > 1
-            yield pa.RecordBatch.from_arrays([pa.array(r[again].astype("i8" if i < 2 else "i4")) for i, r in enumerate(rows)], ["key", "anchor", "start", "stop", "lead"])
+            for i, settled in enumerate(batch.column("settled").to_pylist()):
+                for into, (name, kind) in zip(held[settled], columns, strict=True):
+                    into.append(np.frombuffer(batch.column(name)[i].as_buffer(), kind))
+        for settled in range(2):
+            if not held[settled][0]:
+                continue
+            rows = [np.concatenate(h) for h in held[settled]]
+            if not settled:
+                _, which, counts = np.unique(rows[1], return_inverse=True, return_counts=True)
+                often = (np.bincount(which, rows[5]) > 0) | (counts > OFTEN)
+                again = (counts > 1)[which]
+                rows = [r[again] for r in (*rows[:5], often[which])]
+            yield pa.RecordBatch.from_arrays([pa.array(r.astype(t)) for r, t in zip(rows, ("i8", "i8", "i4", "i4", "i4", "?"), strict=True)], ["key", "anchor", "start", "stop", "lead", "often"])
+
+    sent = docs.mapInArrow(pack, "part int, settled boolean, " + ", ".join(f"{c} binary" for c in names)).repartitionById(parts, F.col("part"))
+    found = sent.mapInArrow(match, "key long, anchor long, start int, stop int, lead int, often boolean")
+    return found.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "stop", "lead", "often")).alias("segments"))
+
+
+def frequent_windows(docs: DataFrame, segments: DataFrame, parts: int) -> DataFrame:
+    """(key, hashes) of the windows of frequent anchors that occur again."""
 
-    packed = docs.mapInArrow(pack, "part int, " + ", ".join(f"{c} binary" for c in names)).repartitionById(parts, F.col("part"))
-    found = packed.mapInArrow(match, "key long, anchor long, start int, stop int, lead int")
-    return found.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "stop", "lead")).alias("segments"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1 << 20):
+            texts, ranges = utf8(batch), batch.column("segments")
+            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            offsets = np.cumsum(sizes) - sizes
+            owner, flat = np.repeat(np.arange(len(texts)), np.asarray(ranges.value_lengths())), ranges.flatten()
+            edges = np.zeros(sizes.sum() + 2, np.int64)
+            np.add.at(edges, offsets[owner] + np.asarray(flat.field("start")), 1)
+            np.add.at(edges, offsets[owner] + np.asarray(flat.field("stop")) + 1, -1)
+            start = np.flatnonzero(np.cumsum(edges) > 0)
+            windows = rolling(np.frombuffer(b"".join(texts), np.uint8), LENGTH)[start]
+            keys = np.asarray(batch.column("key"))[np.searchsorted(offsets + sizes, start, side="right")]
+            _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
+            hashes, keys, again, groups = distinct(windows, keys, counts[which] > 1)
+            sent = np.zeros(len(keys), bool)
+            sent[groups] = True
+            yield packed((mixed(hashes[sent], 3) % np.uint64(parts)).astype(np.int64), keys[sent], hashes[sent])
+            if again.any():
+                yield packed(part_of(keys[again], parts), keys[again], hashes[again], settled=True)
+
+    def choose(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+        return keys[counts[which] > 1], hashes[counts[which] > 1]
+
+    often = segments.select("key", F.filter("segments", lambda s: s["often"]).alias("segments")).filter("size(segments) > 0")
+    return compared(docs.join(often, "key").mapInArrow(pack, PACKED), parts, "<u8", choose)
 
 
 def surroundings(docs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -137,6 +204,8 @@ def surroundings(docs: DataFrame, segments: DataFrame) -> DataFrame:
             for key, text, own in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "segments")), strict=True):
                 data = text.encode("utf-8", "surrogatepass")
                 for s in own:
+                    if s["often"]:
+                        continue
                     around = data[s["start"] : s["stop"] + LENGTH]
                     name = blake2b(around, digest_size=16).digest()
                     new = (s["anchor"], name) not in sent
@@ -210,19 +279,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(2 * size / (LENGTH - GRAM) / ROWS_PER_PART))
     segments = keep(repeated_anchors(docs, parts), "repeats-anchors")
+    windows = keep(frequent_windows(docs, segments, parts), "repeats-windows")
     spans = repeated_spans(surroundings(docs, segments)).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for data, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-                data = data.encode("utf-8", "surrogatepass")
-                cut = joined([(s["start"], s["stop"]) for s in spans or []], 0)
+            for data, spans, windows in zip(utf8(batch), batch.column("spans").to_pylist(), batch.column("windows").to_pylist(), strict=True):
+                found = [(s["start"], s["stop"]) for s in spans or []]
+                if windows:
+                    again = np.isin(rolling(np.frombuffer(data, np.uint8), LENGTH), np.frombuffer(windows, "<u8"))
+                    edges = np.flatnonzero(np.diff(np.concatenate([[0], again, [0]])))
+                    found += zip(edges[::2].tolist(), (edges[1::2] - 1 + LENGTH).tolist(), strict=True)
+                cut = joined(found, 0)
                 edges = [0, *(x for span in cut for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
                 rows.append((len(data), len(data) - len(kept), len(cut), kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("key"), *(pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds))], [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    whole = docs.join(keep(spans, "repeats-spans"), "key", "left")
+    cuts = keep(spans.join(windows.withColumnRenamed("hashes", "windows"), "key", "full"), "repeats-spans")
+    whole = docs.join(cuts, "key", "left")
     return whole.mapInArrow(run, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary")
