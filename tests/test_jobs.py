@@ -71,7 +71,7 @@ def test_restart_after_a_stop_between_writes_converges(spark, scratch):
     ingest.ingest_batch(spark, clean, lines, stem(path), NOW)
     run = ingest.IngestRun(spark, broken, lines, stem(path), NOW)
     run.prepare()
-    run.write_silver()
+    run.write("silver")
     ingest.ingest_batch(spark, broken, lines, stem(path), NOW + timedelta(hours=1))
     assert sorted(silver(spark, clean).collect()) == sorted(silver(spark, broken).collect())
     assert sorted(parquet.scan_quarantine(spark, clean.quarantine).collect(), key=repr) == sorted(

@@ -17,30 +17,47 @@ def listing(spark, paths):
     return spark.createDataFrame([(p, 10, datetime(2026, 1, 1, tzinfo=UTC)) for p in paths], LISTING_SCHEMA)
 
 
-def test_batch_paths_accepted_and_rejected_in_order(spark):
-    cases = {
-        P + "batch_20260105_101530.jsonl": None,
-        "other/batch_20260105_101530.jsonl": "prefix",
-        P + "archive/batch_20260105_101530.jsonl": "nested",
-        P + "batch_20260105_101530.csv": "extension",
-        P + "batch_20260105_101530.JSONL": "extension",
-        P + "batch_20260105_101530.jsonl\n": "extension",
-        P + "trips_20260105_101530.jsonl": "stem_prefix",
-        P + "batch_latest.jsonl": "stem_format",
-        P + "batch_20260105_10153.jsonl": "stem_format",
-        P + "batch_20260105_101530_retry.jsonl": "stem_format",
-        P + "batch_20261305_101530.jsonl": "timestamp",
-        P + "batch_20260105_256208.jsonl": "timestamp",
-        P + "batch_20260230_101530.jsonl": "timestamp",
-    }
-    got = {r.path: r for r in ledger.parse_batch_path(listing(spark, list(cases))).collect()}
-    for path, check in cases.items():
-        row = got[path]
-        if check is None:
-            assert row.accepted and row.batch_id == "batch_20260105_101530" and row.error is None
-            assert row.batch_ts.replace(tzinfo=UTC) == datetime(2026, 1, 5, 10, 15, 30, tzinfo=UTC)
-        else:
-            assert not row.accepted and row.batch_id is None and row.error.startswith(check + ":"), (path, row.error)
+# One way to break each part of a batch path, in the order in which the parts are checked.
+BREAKS = [
+    ("prefix", lambda folder, name, end: (folder.upper(), name, end)),
+    ("nested", lambda folder, name, end: (folder + "2026/", name, end)),
+    ("extension", lambda folder, name, end: (folder, name, end + " ")),
+    ("stem_prefix", lambda folder, name, end: (folder, name.replace("_", "-", 1), end)),
+    ("stem_format", lambda folder, name, end: (folder, name + "0", end)),
+]
+
+
+def verdicts(spark, paths):
+    return {r.path: r for r in ledger.parse_batch_path(listing(spark, paths)).collect()}
+
+
+def test_the_first_broken_part_of_a_path_is_named(spark):
+    expected = {}
+    for first in range(len(BREAKS)):
+        for last in range(first, len(BREAKS)):
+            parts = (P, "batch_20270704_081500", ".jsonl")
+            for _, spoil in {first: BREAKS[first], last: BREAKS[last]}.values():
+                parts = spoil(*parts)
+            expected["".join(parts)] = BREAKS[first][0]
+    found = verdicts(spark, list(expected))
+    assert {path: r.error.split(":")[0] for path, r in found.items()} == expected
+    assert not any(r.accepted or r.batch_id or r.batch_ts for r in found.values())
+
+
+def test_only_real_dates_and_times_are_accepted(spark):
+    """Names for all months, all days of a leap February, and all hours, real ones or not."""
+    stamps = [f"2028{m:02}01_000000" for m in range(15)] + [f"202802{d:02}_120000" for d in range(32)] + [f"20280229_{h:02}5959" for h in range(26)]
+    found = verdicts(spark, [f"{P}batch_{s}.jsonl" for s in stamps])
+    for stamp in stamps:
+        try:
+            when = datetime.strptime(stamp, "%Y%m%d_%H%M%S").replace(tzinfo=UTC)
+        except ValueError:
+            when = None
+        row = found[f"{P}batch_{stamp}.jsonl"]
+        assert row.accepted == (when is not None)
+        assert (row.error or "timestamp:").startswith("timestamp:")
+        assert row.batch_id == (f"batch_{stamp}" if when else None)
+        assert when is None or row.batch_ts.replace(tzinfo=UTC) == when
 
 
 def attempts_df(spark, rows):

@@ -82,12 +82,15 @@ QUARANTINE_SCHEMA = _struct(
 QUARANTINE_COLUMNS = [f.name for f in QUARANTINE_SCHEMA.fields]
 
 # Columns stored in a quarantine batch folder; the raw line and the broken
-# rules explain why a row was rejected.
+# rules explain why a row was rejected. A row that is ``cleared`` stands for an
+# emptied partition and is never read back.
 QUARANTINE_FILE_SCHEMA = _struct(
     TYPED_EVENT_FIELDS
     + [
+        ("line_no", T.IntegerType()),
         ("raw_line", T.StringType()),
         ("rejected_rules", T.ArrayType(T.StringType())),
+        ("cleared", T.BooleanType()),
         ("event_date", T.DateType()),
     ]
 )
@@ -105,7 +108,6 @@ GOLD_SCHEMA = _struct(
 )
 GOLD_COLUMNS = [f.name for f in GOLD_SCHEMA.fields]
 GOLD_KEYS = ["event_date", "pickup_zone"]
-GOLD_METRICS = ["trip_count", "total_revenue", "avg_fare", "avg_distance_km", "avg_duration_min"]
 
 AUDIT_SCHEMA = _struct(
     [
@@ -185,6 +187,16 @@ class Lake:
             attempts_table=f"{p}run_attempts",
         )
 
+    @property
+    def silver_ids(self) -> str:
+        """Folder of the index of stored event ids."""
+        return f"{self.silver}_ids"
+
+    @property
+    def commit(self) -> str:
+        """Folder of the record of the newest ingest and its staged rows."""
+        return f"{self.silver}_commit"
+
     @property
     def landing(self) -> str:
         return f"{self.root}/{LANDING_PREFIX.rstrip('/')}"

@@ -134,42 +134,15 @@ def gold_preview(gold: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n).select(*GOLD_COLUMNS)
 
 
-def file_counts(classified: DataFrame) -> DataFrame:
-    """Per file: lines read (malformed included), valid and invalid lines."""
-    return classified.groupBy("source_file").agg(
+def file_totals(classified: DataFrame) -> DataFrame:
+    """One row: lines read (malformed included), valid and invalid lines, each counted on its own."""
+    return classified.agg(
         F.count(F.lit(1)).alias("bronze_records"),
         F.count_if(F.col("is_valid")).alias("valid_records"),
         F.count_if(~F.col("is_valid")).alias("invalid_records"),
     )
 
 
-def batch_counts(classified: DataFrame, dedup: DataFrame, new_rows: DataFrame | None = None) -> DataFrame:
-    """Five counts per file: read, valid, invalid, deduplicated, new to Silver.
-
-    Each input is reduced to one row per file before the joins, so the joins
-    only move per-file counts.
-    """
-    per_file = file_counts(classified)
-    d = dedup.groupBy("source_file").agg(F.count(F.lit(1)).alias("dedup_records"))
-    joined = per_file.join(d, "source_file", "left")
-    if new_rows is not None:
-        n = new_rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("new_records"))
-        joined = joined.join(n, "source_file", "left")
-    else:
-        joined = joined.withColumn("new_records", F.lit(None).cast("long"))
-    return (
-        joined.select(
-            "source_file",
-            batch_id_of("source_file").alias("batch_id"),
-            "bronze_records",
-            "valid_records",
-            "invalid_records",
-            F.coalesce("dedup_records", F.lit(0)).cast("long").alias("dedup_records"),
-            F.coalesce("new_records", F.lit(0)).cast("long").alias("new_records"),
-        )
-    )
-
-
 def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) -> DataFrame:
     """The five per-file counts from one pass over the classified lines.
 

@@ -122,3 +122,18 @@ def reconcile_batches(listing: DataFrame, classified: DataFrame, silver: DataFra
     )
     lost = ~F.coalesce("audit_matches", F.lit(False)) | (F.col("missing_events") > 0)
     return judged.withColumn("passed", ~(F.col("finished") & lost))
+
+
+def backfill_report(discovered: DataFrame, audit: DataFrame, stored: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """What a backfill left of every landed batch in the audit log, Silver and quarantine.
+
+    ``stored`` has the ``file_batch_id`` of each event that the backfill added. Each
+    table is reduced to a row for each batch before the joins.
+    """
+    values = ("bronze_records", "valid_records", "invalid_records", "silver_records", "status")
+    logged = audit.groupBy("batch_id").agg(F.count(F.lit(1)).alias("audit_rows"), *[F.max_by(c, "processed_at").alias(c) for c in values])
+    events = stored.groupBy(F.col("file_batch_id").alias("batch_id")).agg(F.count(F.lit(1)).alias("stored_events"))
+    held = quarantine.groupBy(F.col("quarantine_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("quarantined"))
+    joined = discovered.select("batch_id").join(logged, "batch_id", "left").join(events, "batch_id", "left").join(held, "batch_id", "left")
+    zeros = {c: 0 for c in ("audit_rows", "stored_events", "quarantined")}
+    return joined.na.fill(zeros).select("batch_id", "audit_rows", *values, "stored_events", "quarantined")

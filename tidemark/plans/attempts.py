@@ -7,6 +7,7 @@ ever updated in place and every earlier row stays readable.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,3 +60,18 @@ def close_attempts(spark: SparkSession, lake: Lake, outcomes: DataFrame, now: da
         raise NoRunningAttemptError("no outcome matches a RUNNING attempt")
     append_table(closed.withColumn("recorded_at", lit_timestamp(now)), lake.attempts)
     return refused
+
+
+def open_attempt(spark: SparkSession, lake: Lake, batch_id: str, now: datetime) -> str:
+    """Append a RUNNING attempt of one batch; returns its id."""
+    attempt = str(uuid.uuid4())
+    append_table(spark.createDataFrame([(attempt, batch_id, "RUNNING", now, None, None, now)], ATTEMPT_LOG_SCHEMA), lake.attempts)
+    return attempt
+
+
+def close_attempt(spark: SparkSession, lake: Lake, attempt: str, status: str, reason: str | None, now: datetime) -> None:
+    """Close one RUNNING attempt; only its own rows of the log are read."""
+    own = attempt_current_state(read_attempt_log(spark, lake).filter(F.col("attempt_id") == attempt)).collect()
+    if not own or own[0]["status"] != "RUNNING":
+        raise NoRunningAttemptError(f"attempt {attempt} is not RUNNING")
+    append_table(spark.createDataFrame([(attempt, own[0]["batch_id"], status, own[0]["started_at"], now, reason, now)], ATTEMPT_LOG_SCHEMA), lake.attempts)

@@ -19,11 +19,13 @@ from tidemark.model import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_SCHEMA, Lake
 from tidemark.operators.gates import check_reconciliation, require
 from tidemark.operators.metrics import PARTIAL_COLUMNS, finalize_gold, merge_partials, zone_partials
 from tidemark.operators.reconcile import mismatch_sample, reconcile_mismatches, reconcile_summary
-from tidemark.sources.catalog import materialize, publish_gold, scan_serving_table
+from tidemark.plans.commits import Commit
+from tidemark.sources.catalog import publish_gold, scan_serving_table
 from tidemark.sources.parquet import (
     overwrite_gold,
     overwrite_partitioned,
     overwrite_touched_partitions,
+    scan_dates,
     scan_partitioned_parquet,
 )
 
@@ -81,30 +83,60 @@ def refresh_gold(spark: SparkSession, lake: Lake, silver: DataFrame | None = Non
     return gold
 
 
-def refresh_gold_for_rows(spark: SparkSession, lake: Lake, new_rows: DataFrame) -> list[date]:
+def refresh_gold_for_rows(spark: SparkSession, lake: Lake, new_rows: DataFrame, dates: list[date] | None = None) -> list[date]:
     """Update Gold for the dates that ``new_rows`` (just added to Silver) touch.
 
     The rows' partials are merged into the stored state of those dates only;
     Gold and state partitions of other dates are untouched. Late events update
-    their own date however old it is. Returns the touched dates.
+    their own date however old it is. Returns the touched dates. Rows must be given
+    once; ``update_gold`` sees to that for an ingest.
     """
-    delta = zone_partials(new_rows)
-    touched = [r.event_date for r in delta.select("event_date").distinct().collect()]
-    dates = sorted(d for d in touched if d is not None)
-    has_null = len(dates) < len(touched)
-    if not touched:
+    if dates is None:
+        dates = sorted(r.event_date for r in new_rows.select("event_date").distinct().collect())
+    if not dates:
         return []
-    in_dates = F.col("event_date").isin(dates) if dates else F.lit(False)
-    if has_null:
-        in_dates = in_dates | F.col("event_date").isNull()
-    stored = scan_partitioned_parquet(spark, lake.gold_state, STATE_SCHEMA).filter(in_dates)
-    merged = materialize(merge_partials(stored.unionByName(delta.select(*PARTIAL_COLUMNS))))
-    overwrite_touched_partitions(merged, lake.gold_state)
-    overwrite_touched_partitions(finalize_gold(merged).select(*GOLD_COLUMNS), lake.gold)
+    stored = scan_dates(spark, lake.gold_state, STATE_SCHEMA, dates)
+    # Partitions are replaced once the job that reads them has ended.
+    overwrite_touched_partitions(merge_partials(stored.unionByName(zone_partials(new_rows))), lake.gold_state)
+    state = scan_dates(spark, lake.gold_state, STATE_SCHEMA, dates)
+    overwrite_touched_partitions(finalize_gold(state).select(*GOLD_COLUMNS), lake.gold)
     publish_gold(read_gold(spark, lake), lake.serving_gold, lake.gold_table)
     return dates
 
 
+def update_gold(spark: SparkSession, lake: Lake, commit: Commit) -> list[date] | None:
+    """Bring Gold up to date with an ingest; returns the touched dates, None for all.
+
+    Only the dates of the new events change, unless Gold lacked earlier events too
+    or an update was stopped halfway: then it is rebuilt. Calling this again for
+    the same ingest changes nothing.
+    """
+    if commit.in_gold:
+        return []
+    dates = None
+    if commit.gold_behind:
+        refresh_gold(spark, lake)
+    else:
+        commit.gold_behind = True
+        commit.save(spark, lake)
+        dates = refresh_gold_for_rows(spark, lake, commit.new_rows(spark), commit.event_dates)
+    commit.in_gold, commit.gold_behind = True, False
+    commit.save(spark, lake)
+    return dates
+
+
+def expected_gold(spark: SparkSession, lake: Lake, dates: list[date] | None = None) -> DataFrame:
+    """Gold as it should be: from Silver, or for all but some dates from the stored state.
+
+    The state of a date was compared with Silver when the date last changed.
+    """
+    if dates is None:
+        return finalize_gold(zone_partials(scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA))).select(*GOLD_COLUMNS)
+    unchanged = scan_partitioned_parquet(spark, lake.gold_state, STATE_SCHEMA).filter(~F.col("event_date").isin(dates))
+    changed = zone_partials(scan_dates(spark, lake.silver, SILVER_SCHEMA, dates)).select(*PARTIAL_COLUMNS)
+    return finalize_gold(unchanged.unionByName(changed)).select(*GOLD_COLUMNS)
+
+
 def verify_gold(
     spark: SparkSession,
     lake: Lake | None = None,
@@ -112,18 +144,19 @@ def verify_gold(
     published: DataFrame | None = None,
     raise_on_failure: bool = True,
     sample_size: int = 20,
+    dates: list[date] | None = None,
 ) -> DataFrame:
     """Recompute Gold from Silver and compare it with the published copy.
 
-    Refuses an empty Silver. On mismatches, logs up to ``sample_size`` of them
+    With ``dates``, only those are recomputed from Silver; the others are compared
+    with the state stored when they last changed, so that damage anywhere in the
+    published copy is found without reading all of Silver. Refuses an empty Silver. On mismatches, logs up to ``sample_size`` of them
     and raises unless ``raise_on_failure`` is off. Returns one row:
     expected_groups, actual_groups, mismatches, passed. Neither input changes.
     """
-    if silver is None:
-        silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
     if published is None:
         published = scan_serving_table(spark, lake.gold_table)
-    expected = finalize_gold(zone_partials(silver)).select(*GOLD_COLUMNS)
+    expected = expected_gold(spark, lake, dates) if silver is None else finalize_gold(zone_partials(silver)).select(*GOLD_COLUMNS)
     row = reconcile_summary(expected, published).first()
     if row["expected_groups"] == 0:
         raise EmptySilverError("silver yields no gold groups")

@@ -1,132 +1,113 @@
 """Bronze to Silver: ingest one batch file, or many at once.
 
-A run types and validates the batch, checks that every line is classified
-before anything is written, then writes in a fixed order: new events to
-Silver, the batch's quarantine, and finally its audit row. A restart after a
-stop between writes converges: known ids are never appended again, the
-quarantine is replaced, and the audit row is written last.
+A run types and validates the batch, checks that every line is classified, replaces
+the batch's quarantine and stages its new events. Then it writes those to Silver
+and to the id index, and its audit row. A record (see ``commits``) lets the next run
+finish one that was stopped anywhere, with every row and its one audit row.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
-from tidemark.model import AUDIT_SCHEMA, LANDING_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA, Lake
+from tidemark.model import LANDING_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA, Lake
 from tidemark.operators.dedup import dedup_batch, first_copy_per_event, new_events
 from tidemark.operators.gates import GateFailedError
 from tidemark.operators.ledger import discover_batches, parse_batch_path
-from tidemark.operators.metrics import audit_record, file_batch_counts, file_counts
+from tidemark.operators.metrics import audit_record, file_batch_counts, file_totals
 from tidemark.operators.quality import classify, derive_event_date, enforce_types
+from tidemark.plans.commits import WRITES, Commit, carry_out, change_silver, finish, finish_interrupted, newest_commit
+from tidemark.session import at_once, delete_at_exit
 from tidemark.sources.catalog import append_audit, materialize
-from tidemark.sources.files import children
+from tidemark.sources.id_index import id_part, index_parts, stored_ids
 from tidemark.sources.jsonl import scan_jsonl_lines
-from tidemark.sources.parquet import (
-    append_silver,
-    clear_stale_quarantine,
-    replace_quarantine,
-    scan_partitioned_parquet,
-    write_quarantine_batches,
-)
+from tidemark.sources.parquet import append_silver, clear_stale_quarantine, replace_quarantine, scan_partitioned_parquet, scan_quarantine, write_quarantine_batches
 
 
-@dataclass
-class BatchCounts:
-    bronze: int
-    valid: int
-    invalid: int
-    dedup: int
-    new: int
+class IngestRun:
+    """One ingest of one batch; the steps can also be called one by one.
 
+    ``run_id`` names the run. A run that the lake has recorded under the same name
+    is not done again, which makes a replay harmless.
+    """
 
-class IngestRun:
-    """One ingest of one batch; the steps can also be called one by one."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        lake: Lake,
-        lines: DataFrame,
-        batch_id: str,
-        now: datetime,
-    ):
+    def __init__(self, spark: SparkSession, lake: Lake, lines: DataFrame, batch_id: str, now: datetime, run_id: str | None = None):
         self.spark = spark
         self.lake = lake
         self.lines = lines
         self.batch_id = batch_id
         self.now = now
-        self.counts: BatchCounts | None = None
-        self.new_rows: DataFrame | None = None
-
-    def prepare(self) -> BatchCounts:
-        """Type, classify and count the batch; fail before any write if a line
-        is not classified exactly once."""
-        classified = derive_event_date(classify(enforce_types(self.lines)))
-        self.classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        valid = self.classified.filter("is_valid")
-        head = self.classified.agg(
-            F.count(F.lit(1)).alias("bronze"),
-            F.count_if("is_valid").alias("valid"),
-            F.count_if(~F.col("is_valid")).alias("invalid"),
-        ).first()
-        if head["bronze"] != head["valid"] + head["invalid"]:
-            raise GateFailedError(
-                f"check_classification failed for {self.batch_id}: bronze {head['bronze']} != "
-                f"valid {head['valid']} + invalid {head['invalid']}"
-            )
-        # One batch's rows are bounded by the batch, so its deduplicated and
-        # new rows are fixed once in the shared folder: the Silver append then
-        # writes exactly the rows counted here, never re-reading Silver.
-        self.dedup = materialize(dedup_batch(valid))
-        silver = scan_partitioned_parquet(self.spark, self.lake.silver, SILVER_SCHEMA)
-        new = new_events(self.dedup, silver, self.now)
-        self.new_rows = materialize(new.select(*SILVER_COLUMNS))
-        self.counts = BatchCounts(head["bronze"], head["valid"], head["invalid"], self.dedup.count(), self.new_rows.count())
-        return self.counts
-
-    def write_silver(self) -> int:
-        assert self.counts is not None and self.new_rows is not None
-        return append_silver(self.new_rows, self.lake.silver, rows=self.counts.new)
-
-    def write_quarantine(self) -> None:
-        assert self.counts is not None
-        if self.counts.invalid == 0:
-            clear_stale_quarantine(self.spark, self.lake.quarantine, self.batch_id)
+        self.run_id = run_id or uuid.uuid4().hex
+        self.commit: Commit | None = None
+
+    def prepare(self) -> Commit:
+        """Type and classify the batch, replace its quarantine and stage its new
+        events; fail before any write if a line is not classified exactly once."""
+        spark, lake = self.spark, self.lake
+        finish_interrupted(spark, lake)
+        before = newest_commit(spark, lake)
+        parts = index_parts(spark, lake)
+        lines = derive_event_date(classify(enforce_types(self.lines))).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = dedup_batch(lines.filter("is_valid"))
+        ids = kept.agg(F.count(F.lit(1)).alias("dedup"), F.collect_set(id_part(parts)).alias("parts"))
+        found = file_totals(lines).join(ids).first()
+        bronze, valid, invalid = found["bronze_records"], found["valid_records"], found["invalid_records"]
+        if bronze != valid + invalid:
+            raise GateFailedError(f"check_classification failed for {self.batch_id}: bronze {bronze} != valid {valid} + invalid {invalid}")
+        # Only the parts of the index that the batch's ids fall in are read.
+        staged = f"{lake.commit}/{uuid.uuid4().hex}"
+        new = new_events(kept, stored_ids(spark, lake, found["parts"]), self.now).select(*SILVER_COLUMNS)
+        at_once(lambda: new.write.parquet(staged), lambda: self._quarantine(lines.filter("NOT is_valid"), invalid))
+        lines.unpersist()
+        dates = spark.read.schema(SILVER_SCHEMA).parquet(staged).groupBy("event_date").count().collect()
+        self.commit = Commit(
+            run=self.run_id, batch_id=self.batch_id, now=self.now.isoformat(), staged=staged,
+            bronze=bronze, valid=valid, invalid=invalid, dedup=found["dedup"],
+            new=sum(r["count"] for r in dates), dates=sorted(r["event_date"].isoformat() for r in dates),
+            gold_behind=before is None or not before.in_gold,
+        )
+        self.commit.save(spark, lake)
+        return self.commit
+
+    def _quarantine(self, rejected: DataFrame, count: int) -> None:
+        if count:
+            replace_quarantine(rejected, self.lake.quarantine, self.batch_id)
         else:
-            replace_quarantine(self.classified.filter(~F.col("is_valid")), self.lake.quarantine, self.batch_id)
-
-    def audit_row(self) -> DataFrame:
-        c = self.counts
-        assert c is not None
-        status = "SUCCESS" if c.invalid == 0 else "SUCCESS_WITH_REJECTIONS"
-        return self.spark.createDataFrame(
-            [(self.batch_id, c.bronze, c.valid, c.invalid, c.dedup, status, self.now)], AUDIT_SCHEMA
-        )
-
-    def write_audit(self) -> DataFrame:
-        row = self.audit_row()
-        append_audit(row, self.lake.audit, self.lake.audit_table)
-        return row
-
-    def release(self) -> None:
-        """Drop the cached classified lines of this run."""
-        if getattr(self, "classified", None) is not None:
-            self.classified.unpersist()
+            clear_stale_quarantine(self.spark, self.lake.quarantine, self.batch_id)
+
+    def write(self, name: str) -> None:
+        """One of the writes named in ``commits.WRITES``."""
+        carry_out(self.spark, self.lake, self.commit, name)
+
+    @property
+    def new_rows(self) -> DataFrame:
+        return self.commit.new_rows(self.spark)
 
     def run(self) -> DataFrame:
-        """All steps in order; returns the audit row."""
-        try:
+        """All steps in order; returns the audit row.
+
+        An ingest that was stopped halfway is finished first. If it was of this
+        batch, that is all there is to do.
+        """
+        before = newest_commit(self.spark, self.lake)
+        interrupted = finish_interrupted(self.spark, self.lake)
+        if interrupted and interrupted.batch_id == self.batch_id:
+            self.commit = interrupted
+        elif before and before.run == self.run_id:
+            self.commit = before
+        else:
             self.prepare()
-            self.write_silver()
-            self.write_quarantine()
-            return self.write_audit()
-        finally:
-            self.release()
+            at_once(*[partial(self.write, name) for name in WRITES])
+            finish(self.spark, self.lake, self.commit)
+            delete_at_exit(self.spark, self.commit.staged)
+        return self.commit.audit_row(self.spark)
 
 
 def ingest_batch(spark: SparkSession, lake: Lake, lines: DataFrame, batch_id: str, now: datetime) -> DataFrame:
@@ -155,38 +136,29 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
     smallest batch id, then the earliest time, then the lowest line. Every
     file gets its audit row and its quarantine. Rerunning after a stop adds
     no duplicates: ids already in Silver are skipped. Returns the Silver rows
-    this run appended.
+    this run appended, each with the ``file_batch_id`` that brought it.
     """
+    change_silver(spark, lake)
     discovered = discover_batches(landing.listing(), landing.prefix)
     lines = landing.lines(discovered)
     classified = derive_event_date(classify(enforce_types(lines))).withColumn("file_batch_id", batch_id_of("source_file"))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    valid = classified.filter("is_valid")
-    dedup = dedup_batch(valid)
-    per_file = file_counts(classified)
+    per_file = materialize(file_batch_counts(classified))
     bad = per_file.filter(F.col("bronze_records") != F.col("valid_records") + F.col("invalid_records")).limit(20).collect()
     if bad:
         raise GateFailedError(f"check_classification failed: {[r.asDict() for r in bad]}")
     silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
-    fresh = dedup.join(silver.select("event_id"), "event_id", "left_anti").withColumn("file_batch_id", batch_id_of("source_file"))
-    first = first_copy_per_event(fresh)
-    new_rows = first.select(
-        *[c for c in SILVER_COLUMNS if c not in ("ingestion_timestamp", "event_date")],
-        lit_timestamp(now).alias("ingestion_timestamp"),
-        utc_date("event_timestamp").alias("event_date"),
-    )
+    fresh = dedup_batch(classified.filter("is_valid")).join(silver.select("event_id"), "event_id", "left_anti")
+    first = first_copy_per_event(fresh.withColumn("file_batch_id", batch_id_of("source_file")))
+    stamped = first.withColumns({"ingestion_timestamp": lit_timestamp(now), "event_date": utc_date("event_timestamp")})
+    new_rows = materialize(stamped.select(*SILVER_COLUMNS, "file_batch_id"))
     # Empty files have no lines to count, but their runs are recorded too.
     files_seen = discovered.select(F.col("path").alias("source_file"), "batch_id")
-    counts = files_seen.join(file_batch_counts(classified).drop("batch_id"), "source_file", "left").na.fill(0)
-    audit = audit_record(counts, now)
-    audit = materialize(audit)
+    counts = files_seen.join(per_file.drop("batch_id"), "source_file", "left").na.fill(0)
     append_silver(new_rows, lake.silver)
     rejected = classified.filter(~F.col("is_valid")).withColumn("quarantine_batch", F.col("file_batch_id"))
-    earlier = [name.rsplit("=", 1)[-1] for name in children(spark, lake.quarantine)]
-    for r in discovered.filter(F.col("batch_id").isin(earlier)).select("batch_id").distinct().collect() if earlier else []:
-        clear_stale_quarantine(spark, lake.quarantine, r.batch_id)
-    write_quarantine_batches(rejected, lake.quarantine)
-    append_audit(audit, lake.audit, lake.audit_table)
+    old = scan_quarantine(spark, lake.quarantine).join(discovered, F.col("quarantine_batch") == discovered["batch_id"], "left_semi")
+    write_quarantine_batches(rejected, lake.quarantine, emptied=materialize(old.select("quarantine_batch", "event_date").distinct()))
+    append_audit(audit_record(counts, now), lake.audit, lake.audit_table)
     classified.unpersist()
-    stored = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
-    return stored.filter(F.col("ingestion_timestamp") == lit_timestamp(now))
+    return new_rows

@@ -1,8 +1,9 @@
 """Run the next batch end to end, recording the attempt in the ledger.
 
 ``process_batch`` takes a given batch, or the newest pending one, through an
-attempt: ingest, partition registration, Gold rebuild and publication,
-reconciliation, and the audit and Gold checks. It stops at the first failure
+attempt: ingest, partition registration, Gold and its publication,
+reconciliation, and the audit and Gold checks. Gold and its reconciliation cost as
+much as the dates that the batch touches, not as all of Silver. It stops at the first failure
 and closes the attempt as SUCCESS or FAILED. If nothing is pending it fails
 without opening an attempt.
 """
@@ -26,10 +27,11 @@ from tidemark.operators.ledger import (
     pending_batches,
 )
 from tidemark.operators.metrics import gold_totals
-from tidemark.plans.attempts import close_attempts, current_attempts, open_attempts
-from tidemark.plans.gold import refresh_gold, verify_gold
+from tidemark.plans.attempts import close_attempt, current_attempts, open_attempt
+from tidemark.plans.gold import update_gold, verify_gold
 from tidemark.plans.ingest import IngestRun
-from tidemark.sources.catalog import read_log, register_partitions, scan_serving_table
+from tidemark.session import at_once
+from tidemark.sources.catalog import read_log, register_dates, scan_serving_table
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -40,6 +42,9 @@ OUTCOME_SCHEMA = T.StructType(
 )
 
 
+ORDER_SCHEMA = "batch_id string, status string, run_order int"
+
+
 class LedgerUpdateError(RuntimeError):
     """Recording an attempt's outcome failed."""
 
@@ -48,27 +53,25 @@ def read_audit(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_log(spark, lake.audit, AUDIT_SCHEMA)
 
 
-def pending(spark: SparkSession, lake: Lake, landing) -> DataFrame:
-    discovered = discover_batches(landing.listing(), landing.prefix)
+def pending_paths(spark: SparkSession, lake: Lake, landing) -> list[tuple[str, str]]:
+    """(path, batch id) of every landed batch that still has to run, newest first."""
+    listing = landing.listing()
+    discovered = discover_batches(listing, landing.prefix, require=False)
     completed = completed_batches(current_attempts(spark, lake), read_audit(spark, lake))
-    return pending_batches(discovered, completed)
+    found = pending_batches(discovered, completed).orderBy(F.col("batch_id").desc(), F.col("path").desc()).collect()
+    if not found:
+        # Tells an idle lake from an empty landing folder.
+        discover_batches(listing, landing.prefix, require=True)
+    return [(r["path"], r["batch_id"]) for r in found]
 
 
 def choose_batch(spark: SparkSession, lake: Lake, landing, path: str | None) -> tuple[str, str]:
-    """The (path, batch id) to run: the given path, or the newest pending one.
-
-    The newest pending batch is found with one top-1 query; only when there is
-    none does a second query tell an idle lake from an empty landing folder.
-    """
+    """The (path, batch id) to run: the given path, or the newest pending one."""
     if path is None:
-        listing = landing.listing()
-        discovered = discover_batches(listing, landing.prefix, require=False)
-        completed = completed_batches(current_attempts(spark, lake), read_audit(spark, lake))
-        top = pending_batches(discovered, completed).orderBy(F.col("batch_id").desc(), F.col("path").desc()).limit(1).collect()
-        if not top:
-            discover_batches(listing, landing.prefix, require=True)
+        found = pending_paths(spark, lake, landing)
+        if not found:
             raise NothingPendingError("no pending batch")
-        return top[0]["path"], top[0]["batch_id"]
+        return found[0]
     parsed = parse_batch_path(spark.createDataFrame([(path,)], "path string"), landing.prefix).first()
     if not parsed["accepted"]:
         raise ValueError(f"not a batch path: {path!r}: {parsed['error']}")
@@ -76,14 +79,15 @@ def choose_batch(spark: SparkSession, lake: Lake, landing, path: str | None) ->
 
 
 def _run_steps(spark: SparkSession, lake: Lake, landing, path: str, batch_id: str, now: datetime) -> None:
-    IngestRun(spark, lake, landing.lines([path]), batch_id, now).run()
-    register_partitions(spark, lake.silver_table, lake.silver, SILVER_SCHEMA)
-    refresh_gold(spark, lake)
-    verify_gold(spark, lake)
+    run = IngestRun(spark, lake, landing.lines([path]), batch_id, now)
+    run.run()
+    register_dates(spark, lake.silver_table, lake.silver, SILVER_SCHEMA, run.commit.event_dates)
+    dates = update_gold(spark, lake, run.commit)
     attempts = spark.createDataFrame([(batch_id,)], "batch_id string")
-    audit = read_audit(spark, lake).filter(F.col("batch_id") == F.lit(batch_id))
-    require(check_audit(attempts, audit), "check_audit")
-    require(check_gold(gold_totals(scan_serving_table(spark, lake.gold_table))), "check_gold")
+    audit = check_audit(attempts, read_audit(spark, lake).filter(F.col("batch_id") == F.lit(batch_id)))
+    gold = check_gold(gold_totals(scan_serving_table(spark, lake.gold_table)))
+    verdicts = [v.select(F.lit(gate).alias("gate"), "passed", "reason") for gate, v in (("check_audit", audit), ("check_gold", gold))]
+    at_once(lambda: verify_gold(spark, lake, dates=dates), lambda: require(verdicts[0].union(verdicts[1]), "the last checks"))
 
 
 def process_batch(spark: SparkSession, lake: Lake, landing, now: datetime, path: str | None = None) -> DataFrame:
@@ -94,40 +98,38 @@ def process_batch(spark: SparkSession, lake: Lake, landing, now: datetime, path:
     characters; if recording the outcome fails too, an error is raised whose
     cause is the original failure.
     """
-    path, batch_id = choose_batch(spark, lake, landing, path)
-    attempt = open_attempts(spark.createDataFrame([(batch_id,)], "batch_id string"), lake, now).first()
+    outcome = _recorded_run(spark, lake, landing, *choose_batch(spark, lake, landing, path), now)
+    return spark.createDataFrame([outcome], OUTCOME_SCHEMA)
+
+
+def _recorded_run(spark: SparkSession, lake: Lake, landing, path: str, batch_id: str, now: datetime) -> tuple[str, str, str | None]:
+    attempt = open_attempt(spark, lake, batch_id, now)
     status, reason, failure = "SUCCESS", None, None
     try:
         _run_steps(spark, lake, landing, path, batch_id, now)
     except Exception as e:
         status, reason, failure = "FAILED", f"{type(e).__name__}: {e}"[:MAX_REASON_CHARS], e
-    outcome = spark.createDataFrame([(attempt["attempt_id"], status, reason)], "attempt_id string, status string, failure_reason string")
     try:
-        close_attempts(spark, lake, outcome, now)
+        close_attempt(spark, lake, attempt, status, reason, now)
     except Exception as close_error:
         if failure is not None:
             raise LedgerUpdateError(f"batch {batch_id} failed and recording FAILED also failed: {close_error}") from failure
         raise LedgerUpdateError(f"batch {batch_id} succeeded but recording SUCCESS failed: {close_error}") from close_error
-    return spark.createDataFrame([(batch_id, status, reason)], OUTCOME_SCHEMA)
+    return batch_id, status, reason
 
 
 def process_until_idle(spark: SparkSession, lake: Lake, landing, start: datetime, step: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Process the newest pending batch again and again until none is pending.
 
-    Each run gets a later clock. Stops at the first failed run and reports it.
-    Returns (batch_id, status, run_order).
+    The ledger is asked once for all batches that are pending, and again after
+    those, for batches that landed meanwhile. Each run gets a later clock. Stops at
+    the first failed run and reports it. Returns (batch_id, status, run_order).
     """
-    results = []
-    now = start
-    while True:
-        try:
-            outcome = process_batch(spark, lake, landing, now).first()
-        except NothingPendingError:
-            break
-        results.append((outcome["batch_id"], outcome["status"], len(results) + 1))
-        if outcome["status"] != "SUCCESS":
-            break
-        now = now + step
-    return spark.createDataFrame(results, "batch_id string, status string, run_order int")
-
-
+    results: list[tuple[str, str, int]] = []
+    while waiting := pending_paths(spark, lake, landing):
+        for path, batch_id in waiting:
+            _, status, _ = _recorded_run(spark, lake, landing, path, batch_id, start + step * len(results))
+            results.append((batch_id, status, len(results) + 1))
+            if status != "SUCCESS":
+                return spark.createDataFrame(results, ORDER_SCHEMA)
+    return spark.createDataFrame(results, ORDER_SCHEMA)

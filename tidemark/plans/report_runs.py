@@ -5,14 +5,17 @@ Like ``table_runs``, every function takes ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of
 from tidemark.model import SILVER_COLUMNS
 from tidemark.operators import quality, reports
+from tidemark.plans import ingest, replay
 from tidemark.plans.compaction import compact_silver
-from tidemark.plans.table_runs import CLOCK, _lake, backfill_batches
+from tidemark.plans.table_runs import CLOCK, _lake, _landing, _seed, backfill_batches
 from tidemark.sources import parquet
 from tidemark.tables import Tables
 
@@ -65,3 +68,16 @@ def silver_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
         parquet.append_silver(halves.filter(F.col("half") == half), lake.silver)
     compact_silver(spark, lake)
     return parquet.scan_partitioned_parquet(spark, lake.silver).select(*SILVER_COLUMNS)
+
+
+# The passenger rule of ``replay_quarantine``: up to six instead of four.
+RELAXED_RULES = [(name, (lambda c: c.between(1, 6)) if name == "passenger_count" else rule) for name, rule in quality.TRIP_RULES]
+
+
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events released after a bulk backfill, once trips may have six passengers."""
+    t = Tables(spark, tables_dir)
+    lake = _lake(spark, "replay")
+    _seed(t, lake)
+    ingest.backfill_batches(spark, lake, _landing(t), CLOCK)
+    return replay.replay_quarantine(spark, lake, RELAXED_RULES, CLOCK + timedelta(days=14))

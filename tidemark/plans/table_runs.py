@@ -31,8 +31,8 @@ from tidemark.plans import gold as gold_jobs
 from tidemark.plans import ingest as ingest_jobs
 from tidemark.plans import process as process_jobs
 from tidemark.plans.landing import TableLanding
-from tidemark.session import new_run_folder
-from tidemark.sources import catalog, jsonl, parquet
+from tidemark.session import delete_at_exit, new_run_folder
+from tidemark.sources import catalog, files, jsonl, parquet
 from tidemark.tables import Tables
 
 # Pinned clock of table runs: the end of the tables' period.
@@ -62,6 +62,8 @@ def _gold(t: Tables) -> DataFrame:
 
 def _lake(spark: SparkSession, label: str) -> Lake:
     folder = new_run_folder(spark, label)
+    files.mkdirs(spark, folder)
+    delete_at_exit(spark, folder)
     return Lake.at(folder, table_prefix=f"{label}_{folder.rsplit('-', 1)[-1]}_")
 
 
@@ -480,8 +482,7 @@ def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _largest_file(t)
     first = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK)
     first.prepare()
-    first.write_silver()
-    first.release()
+    first.write("silver")
     later = CLOCK + timedelta(hours=1)
     ingest_jobs.ingest_batch(spark, lake, _file_lines(t, path), _stem(path), later)
     stored = parquet.scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
@@ -522,9 +523,7 @@ def refresh_gold_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold_jobs.refresh_gold(spark, lake)
     path = _newest_file(t)
     run = ingest_jobs.IngestRun(spark, lake, _file_lines(t, path), _stem(path), CLOCK)
-    run.prepare()
-    run.write_silver()
-    run.release()
+    run.run()
     gold_jobs.refresh_gold_for_rows(spark, lake, run.new_rows)
     return gold_jobs.read_gold(spark, lake)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,13 @@ def build_session(
     return b.getOrCreate()
 
 
+def at_once(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time; the first error is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(step) for step in steps]
+    return [r.result() for r in running]
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -52,13 +61,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared root for one run's tables."""
+    """The name of a fresh, unique folder under the shared root for one run's tables."""
     return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def delete_at_exit(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made when its JVM ends; results may read it until then."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)

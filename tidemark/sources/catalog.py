@@ -8,16 +8,24 @@ catalog), it would replace the files at the location instead of appending.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidemark.session import ensure_checkpoint_dir
+from tidemark.session import delete_at_exit, new_run_folder
 
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -26,7 +34,7 @@ def register_table(spark: SparkSession, table: str, path: str, schema: T.StructT
     """Create an external Parquet table over ``path`` unless it already exists."""
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({_ddl(schema)}) USING parquet{parts} LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({_ddl(schema)}) USING parquet{parts} LOCATION {_literal(path)}"
     )
 
 
@@ -80,14 +88,30 @@ def register_partitions(spark: SparkSession, table: str, path: str, schema: T.St
     return spark.sql(f"SHOW PARTITIONS {_quote(table)}")
 
 
+def register_dates(spark: SparkSession, table: str, path: str, schema: T.StructType, dates: Iterable[date], partition_col: str = "event_date") -> None:
+    """Make the partitions of the dates just written visible through ``table``.
+
+    Only a table that the catalog doesn't know yet has its folders listed.
+    """
+    if not spark.catalog.tableExists(table):
+        register_partitions(spark, table, path, schema, partition_col)
+        return
+    parts = " ".join(f"PARTITION (`{partition_col}` = DATE '{d.isoformat()}')" for d in dates)
+    if parts:
+        spark.sql(f"ALTER TABLE {_quote(table)} ADD IF NOT EXISTS {parts}")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Fix a DataFrame's values with a reliable checkpoint in the shared folder.
+    """Fix a DataFrame's values as a table in the cluster's shared folder.
 
-    Used for rows holding random ids: later actions read the checkpoint
-    instead of drawing new ids, and the lineage is cut.
+    Later actions read the table instead of drawing new ids or reading inputs
+    that have changed since. It is removed when the application ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = new_run_folder(spark, "fixed")
+    df.write.parquet(folder)
+    delete_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -95,11 +119,3 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     from tidemark.sources.parquet import scan_partitioned_parquet
 
     return scan_partitioned_parquet(spark, path, schema)
-
-
-def with_recorded_at(df: DataFrame, now) -> DataFrame:
-    from tidemark.functions import lit_timestamp
-
-    return df.withColumn("recorded_at", lit_timestamp(now))
-
-

@@ -77,3 +77,25 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 def mkdirs(spark: SparkSession, folder: str) -> None:
     fs, p = _fs(spark, folder)
     fs.mkdirs(p)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None where there is none."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

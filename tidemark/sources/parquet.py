@@ -7,12 +7,15 @@ scope: all partitions (static) or only the partitions present in the rows
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.model import QUARANTINE_FILE_SCHEMA, QUARANTINE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from tidemark.sources import files
 
 
 def _is_missing_path(e: AnalysisException) -> bool:
@@ -36,6 +39,14 @@ def scan_partitioned_parquet(spark: SparkSession, path: str, schema: T.StructTyp
         raise
 
 
+def scan_dates(spark: SparkSession, path: str, schema: T.StructType, dates: list[date], partition_col: str = "event_date") -> DataFrame:
+    """Read some dates of a date-partitioned folder; no other folder is listed."""
+    folders = [f for d in dates if files.exists(spark, f := f"{path}/{partition_col}={d.isoformat()}")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_col: str = "event_date", rows: int | None = None) -> int:
     """Append rows partitioned by ``partition_col``; skip the write when empty.
 
@@ -116,13 +127,17 @@ def clear_stale_quarantine(spark: SparkSession, root: str, batch_id: str) -> Non
     overwrite_partitioned(empty, quarantine_folder(root, batch_id))
 
 
-def write_quarantine_batches(df: DataFrame, root: str) -> None:
-    """Replace the quarantine of every batch present in ``df`` at once.
+def write_quarantine_batches(df: DataFrame, root: str, emptied: DataFrame | None = None) -> None:
+    """Replace the quarantine of every batch and date present in ``df`` at once.
 
     ``df`` carries ``quarantine_batch``; the dynamic overwrite replaces each
-    (batch, date) folder written and leaves other batches alone.
+    (batch, date) folder written and leaves others alone. ``emptied`` names more
+    folders (quarantine_batch, event_date) of which no row shall stay.
     """
     rows = _quarantine_rows(df, ("quarantine_batch",))
+    if emptied is not None:
+        named = emptied.select("quarantine_batch", "event_date").distinct().withColumn("cleared", F.lit(True))
+        rows = rows.unionByName(_quarantine_rows(named, ("quarantine_batch",)))
     (
         rows.hint("rebalance", "quarantine_batch", "event_date")
         .write.mode("overwrite")
@@ -133,13 +148,11 @@ def write_quarantine_batches(df: DataFrame, root: str) -> None:
 
 
 def scan_quarantine(spark: SparkSession, root: str, diagnostics: bool = False) -> DataFrame:
-    """All quarantined rows with their batch; optionally raw line and rules."""
+    """All quarantined rows with their batch; optionally line number, raw line and rules."""
     schema = T.StructType(
         [T.StructField("quarantine_batch", T.StringType())]
         + [f for f in QUARANTINE_FILE_SCHEMA.fields if f.name != "event_date"]
         + [T.StructField("event_date", T.DateType())]
     )
-    df = scan_partitioned_parquet(spark, root, schema)
-    if diagnostics:
-        return df
-    return df.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    rows = scan_partitioned_parquet(spark, root, schema).filter("cleared IS NULL").drop("cleared")
+    return rows if diagnostics else rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
