@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -162,3 +163,9 @@ def test_duplicate_report_compares_fields_null_safely(spark):
         "null": (2, 1, False, True),
         "stored": (1, 1, True, False),
     }
+
+
+def test_a_value_too_large_for_exact_sums_is_an_error(spark):
+    rows = silver_rows(spark, [(1, "A", 1e300, 1.0, 1)])
+    with pytest.raises(Exception, match="fare_inr is too large to be summed exactly"):
+        metrics.daily_zone_metrics(rows).collect()

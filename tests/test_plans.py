@@ -26,6 +26,12 @@ def test_new_events_reads_only_ids_from_silver_and_broadcasts_small_batches(spar
     assert "BroadcastHashJoin" in p or "BroadcastExchange" in p
 
 
+def test_landed_lines_are_scanned_once(spark):
+    folder = data_dir("sf0.001")
+    for run in (table_runs.batch_counts, table_runs.new_events):
+        assert sum("FileScan" in line and "trip_events" in line for line in plan(run(spark, folder)).splitlines()) == 1
+
+
 def test_file_filter_is_pushed_to_the_scan(spark):
     t = Tables(spark, data_dir("sf0.001"))
     df = t.trip_events.filter(t.trip_events.source_file == "x")

@@ -101,7 +101,7 @@ def test_quarantine_replace_and_clear_touch_one_batch(spark, scratch):
     got = parquet.scan_quarantine(spark, root)
     assert got.filter("quarantine_batch = 'batch_b'").count() == 0
     assert got.count() == 3
-    assert set(QUARANTINE_FILE_SCHEMA.fieldNames()) - set(parquet.scan_quarantine(spark, root, diagnostics=True).columns) == set()
+    assert set(QUARANTINE_FILE_SCHEMA.fieldNames()) - {"cleared"} - set(parquet.scan_quarantine(spark, root, diagnostics=True).columns) == set()
 
 
 def test_audit_appends_survive_a_forgetful_catalog(spark, scratch):

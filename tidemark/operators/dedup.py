@@ -40,15 +40,21 @@ def known_event_ids(silver: DataFrame, keys: Sequence[str] = ("event_id",)) -> D
     return silver.select(*keys).distinct()
 
 
+def known_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the stored ids that ``rows`` carry.
+
+    For one batch: it is sent to the stored ids and not the reverse. ``rows`` are
+    read for that, so keep them at hand.
+    """
+    return stored.select("event_id").join(rows.select("event_id"), "event_id", "left_semi").distinct()
+
+
 def new_events(dedup: DataFrame, silver: DataFrame, now: datetime) -> DataFrame:
     """Deduplicated rows whose event id occurs nowhere in Silver, as Silver rows.
 
-    Silver's ids are first reduced to those that the rows carry, so a small
-    batch is sent to Silver's files and not the reverse; Spark picks both joins
-    by size. Silver is never pruned by date: a repeated id may carry another.
+    Silver is never pruned by date: a repeated id may carry another.
     """
-    known = silver.select("event_id").join(dedup.select("event_id"), "event_id", "left_semi").distinct()
-    kept = dedup.join(known, "event_id", "left_anti")
+    kept = dedup.join(silver.select("event_id"), "event_id", "left_anti")
     return kept.select(
         "source_file",
         *[c for c in SILVER_COLUMNS if c not in ("ingestion_timestamp", "event_date")],

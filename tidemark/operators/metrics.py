@@ -19,7 +19,7 @@ from tidemark.model import GOLD_COLUMNS, GOLD_KEYS
 
 # Exact accumulator type of money and distance sums.
 SUM_DECIMAL = "decimal(38,6)"
-# Largest value type cast into the accumulator; larger values use doubles.
+# Largest value that may be summed; 100 million of those fit the accumulator.
 VALUE_DECIMAL = "decimal(30,6)"
 
 PARTIAL_COLUMNS = [
@@ -28,33 +28,26 @@ PARTIAL_COLUMNS = [
     "trip_count",
     "fare_n",
     "fare_sum",
-    "fare_dsum",
-    "fare_unfit",
     "distance_n",
     "distance_sum",
-    "distance_dsum",
-    "distance_unfit",
     "duration_n",
     "duration_sum",
 ]
 
 
 def _exact(c: str) -> Column:
-    return F.col(c).try_cast(VALUE_DECIMAL).cast(SUM_DECIMAL)
+    """A value as an exact decimal; one that is too large is an error, not a rounded sum."""
+    value = F.col(c).try_cast(VALUE_DECIMAL)
+    too_large = F.raise_error(F.format_string("%s is too large to be summed exactly: %s", F.lit(c), F.col(c).cast("string")))
+    return F.when(F.col(c).isNotNull() & value.isNull(), too_large.cast(SUM_DECIMAL)).otherwise(value.cast(SUM_DECIMAL))
 
 
 def _value_aggs(src: str, name: str) -> list[Column]:
-    unfit = F.col(src).isNotNull() & F.col(src).try_cast(VALUE_DECIMAL).isNull()
-    return [
-        F.count(src).alias(f"{name}_n"),
-        F.sum(_exact(src)).alias(f"{name}_sum"),
-        F.sum(F.col(src).cast("double")).alias(f"{name}_dsum"),
-        F.count_if(unfit).alias(f"{name}_unfit"),
-    ]
+    return [F.count(src).alias(f"{name}_n"), F.sum(_exact(src)).alias(f"{name}_sum")]
 
 
 def zone_partials(silver: DataFrame) -> DataFrame:
-    """Additive per-(date, zone) partials: counts, exact sums, double sums.
+    """Additive per-(date, zone) partials: counts and exact sums.
 
     Zones are grouped exactly as stored; case, spaces and empty strings make
     groups of their own. Partial aggregation runs before the shuffle, so a hot
@@ -76,21 +69,16 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 
 def _mean(name: str) -> Column:
-    exact = half_up_mean(F.col(f"{name}_sum"), F.col(f"{name}_n"))
-    approx = F.round(F.col(f"{name}_dsum") / F.col(f"{name}_n"), 2)
-    return F.when(F.col(f"{name}_unfit") == 0, exact).otherwise(approx)
+    return half_up_mean(F.col(f"{name}_sum"), F.col(f"{name}_n"))
 
 
 def finalize_gold(partials: DataFrame) -> DataFrame:
     """Gold rows from partials: counts, revenue and means rounded to 2 places."""
-    revenue = F.when(F.col("fare_unfit") == 0, half_up_round(F.col("fare_sum"))).otherwise(
-        F.round(F.col("fare_dsum"), 2)
-    )
     return partials.select(
         "event_date",
         "pickup_zone",
         F.col("trip_count").cast("long").alias("trip_count"),
-        revenue.alias("total_revenue"),
+        half_up_round(F.col("fare_sum")).alias("total_revenue"),
         _mean("fare").alias("avg_fare"),
         _mean("distance").alias("avg_distance_km"),
         half_up_mean(F.col("duration_sum").cast(SUM_DECIMAL), F.col("duration_n")).alias("avg_duration_min"),
@@ -150,25 +138,24 @@ def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) ->
     and valid-line counts; a partial aggregation before the shuffle keeps a
     hot id or file small. Every count follows from that table: lines read
     are its sum, deduplicated rows are its keys with a valid line, and new
-    rows are those keys whose id Silver lacks (an anti-join on the id). Lines
+    rows are those keys whose id Silver lacks (a join on the id). Lines
     without an id form one key per file and are never valid. Without
     ``silver``, ``new_records`` is 0.
     """
     keys = classified.groupBy("source_file", "event_id").agg(
         F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("is_valid")).alias("_valid"), F.count_if(~F.col("is_valid")).alias("_invalid")
     )
+    if silver is None:
+        keys = keys.withColumn("_known", F.lit(True))
+    else:
+        keys = keys.join(silver.select("event_id").distinct().withColumn("_known", F.lit(True)), "event_id", "left")
     per_file = keys.groupBy("source_file").agg(
         F.sum("_lines").alias("bronze_records"),
         F.sum("_valid").alias("valid_records"),
         F.sum("_invalid").alias("invalid_records"),
         F.count_if(F.col("_valid") > 0).alias("dedup_records"),
+        F.count_if((F.col("_valid") > 0) & F.col("_known").isNull()).alias("new_records"),
     )
-    if silver is not None:
-        fresh = keys.filter(F.col("_valid") > 0).join(silver.select("event_id"), "event_id", "left_anti")
-        new = fresh.groupBy("source_file").agg(F.count(F.lit(1)).alias("new_records"))
-        per_file = per_file.join(new, "source_file", "left")
-    else:
-        per_file = per_file.withColumn("new_records", F.lit(None).cast("long"))
     return per_file.select(
         "source_file",
         batch_id_of("source_file").alias("batch_id"),
@@ -176,7 +163,7 @@ def file_batch_counts(classified: DataFrame, silver: DataFrame | None = None) ->
         F.col("valid_records").cast("long"),
         F.col("invalid_records").cast("long"),
         F.col("dedup_records").cast("long"),
-        F.coalesce("new_records", F.lit(0)).cast("long").alias("new_records"),
+        F.col("new_records").cast("long"),
     )
 
 

@@ -43,12 +43,8 @@ def _state_schema() -> T.StructType:
         "trip_count": T.LongType(),
         "fare_n": T.LongType(),
         "fare_sum": T.DecimalType(38, 6),
-        "fare_dsum": T.DoubleType(),
-        "fare_unfit": T.LongType(),
         "distance_n": T.LongType(),
         "distance_sum": T.DecimalType(38, 6),
-        "distance_dsum": T.DoubleType(),
-        "distance_unfit": T.LongType(),
         "duration_n": T.LongType(),
         "duration_sum": T.LongType(),
     }

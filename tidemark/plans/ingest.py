@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
 from tidemark.model import LANDING_PREFIX, SILVER_COLUMNS, SILVER_SCHEMA, Lake
-from tidemark.operators.dedup import dedup_batch, first_copy_per_event, new_events
+from tidemark.operators.dedup import dedup_batch, first_copy_per_event, known_among, new_events
 from tidemark.operators.gates import GateFailedError
 from tidemark.operators.ledger import discover_batches, parse_batch_path
 from tidemark.operators.metrics import audit_record, file_batch_counts, file_totals
@@ -63,7 +63,8 @@ class IngestRun:
             raise GateFailedError(f"check_classification failed for {self.batch_id}: bronze {bronze} != valid {valid} + invalid {invalid}")
         # Only the parts of the index that the batch's ids fall in are read.
         staged = f"{lake.commit}/{uuid.uuid4().hex}"
-        new = new_events(kept, stored_ids(spark, lake, found["parts"]), self.now).select(*SILVER_COLUMNS)
+        known = known_among(kept, stored_ids(spark, lake, found["parts"]))
+        new = new_events(kept, known, self.now).select(*SILVER_COLUMNS)
         at_once(lambda: new.write.parquet(staged), lambda: self._quarantine(lines.filter("NOT is_valid"), invalid))
         lines.unpersist()
         dates = spark.read.schema(SILVER_SCHEMA).parquet(staged).groupBy("event_date").count().collect()
