@@ -199,6 +199,20 @@ def test_names_alone_reject_neither_articles_nor_most_of_the_text(spark):
     assert main_texts(spark, [marked, plain, f'<div class="site hidden-ads wide"><p>{c}</p></div>']) == [a, b, c]
 
 
+def test_omitted_and_unclosed_tags_lose_no_text(spark):
+    """Made-up pages that leave out tags, as HTML allows, or forget to close one."""
+    texts = {
+        "<head><title>T</title><meta charset=utf-8><script>'<p>no'</script><article><p>One.": "One.",
+        "<title>T</title><article><p>Two.<button>Share<p>Three.</article>": "Two.\nThree.",
+        "<body><article><p>Four.</p><button>Vote<p>Five.</p><button>Go</button><p>Six.</article>": "Four.\nFive.\nSix.",
+        "<article><p>As <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> shows.": "As x=2 shows.",
+        "<article><p>Seven.<script>var a = '<p>';": "Seven.",
+        "<article><p>Eight.<select><option>A<option>B</select> Nine.": "Eight. Nine.",
+    }
+    pages = spark.createDataFrame([(i, f"http://h{i}.example/", html) for i, html in enumerate(texts)], "page_id long, url string, html string")
+    assert [r["text"] for r in extract_text(pages).orderBy("page_id").collect()] == list(texts.values())
+
+
 def test_slots_of_a_single_page_are_not_template(spark):
     notice = "<div class=n>Always here</div>"
     usual = [f"<h1>Title {i}</h1><p>{prose(i)}</p>{notice}" for i in range(3)]

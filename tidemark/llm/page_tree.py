@@ -12,11 +12,15 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)", re.I)
 UNSEEN = re.compile(r"aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "select", "button", "head"}
+# Elements whose content is no text of the page.
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "annotation", "annotation-xml", "object", "canvas", "select", "button"}
+# Of those, the ones that run to the end of the page if nothing closes them, and the ones that hold no blocks.
+TO_THE_END, WITHOUT_BLOCKS = {"script", "style", "title", "textarea", "iframe"}, {"select", "button"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = set("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header html li main nav ol p pre section summary table tbody tfoot thead tr ul".split())
 # Elements that an opening tag closes when they are still open in the same container.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "tbody": {"thead", "tbody", "tr"}, "tfoot": {"tbody", "tr"}}
+BLOCK_START = re.compile(rf"<(?:button|{'|'.join(sorted(BLOCKS))})\b", re.I)
 SPACED = {"br", "td", "th", "hr", "img", "option"}
 
 NOISE_TAGS = {"nav", "aside"}
@@ -50,6 +54,19 @@ def label_of(tag: str, attributes: str) -> str:
     return ".".join([tag, *dict.fromkeys(filter(None, names)), *["!"] * bool(UNSEEN.search(attributes) or HIDDEN.search(QUOTED.sub("''", attributes)))])
 
 
+def end_of_raw(html: str, tag: str, at: int) -> int:
+    """Where the page goes on after an opening tag whose content is no text.
+
+    An element that nothing closes, or that would swallow blocks it can't hold,
+    ends at the next tag.
+    """
+    end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+    if end and not (tag in WITHOUT_BLOCKS and BLOCK_START.search(html, at, end.start())):
+        return end.end()
+    following = -1 if tag in TO_THE_END else html.find("<", at)
+    return len(html) if following < 0 else following
+
+
 def read_page(html: str) -> tuple[str, list[Block]]:
     """The page's skeleton and its texts, one for each block that has any, in page order.
 
@@ -60,7 +77,7 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     root: list = ["", [], 0]
     open_tags: list[tuple[str, list | None]] = [("", root)]
     pieces: list[tuple[list, str]] = []
-    here, text, at, raw = root, [], 0, ""
+    here, text, at = root, [], 0
 
     def flush() -> None:
         joined = " ".join(unescape("".join(text)).split())
@@ -78,17 +95,11 @@ def read_page(html: str) -> tuple[str, list[Block]]:
     for m in TOKEN.finditer(html):
         if m.start() < at:
             continue
-        if not raw:
-            text.append(html[at : m.start()])
+        text.append(html[at : m.start()])
         at = m.end()
         if not m[2]:
             continue
         tag = m[2].lower()
-        if raw:
-            if m[1] and tag == raw or raw == "head" and tag == "body":
-                raw = ""
-            if not (raw == "" and tag == "body" and not m[1]):
-                continue
         if m[1]:
             depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
             if depth:
@@ -96,12 +107,7 @@ def read_page(html: str) -> tuple[str, list[Block]]:
             continue
         if tag in RAW:
             if not m[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at) if tag != "head" else None
-                if end:
-                    at = end.end()
-                else:
-                    raw = tag
-            text.append(" " if tag in SPACED else "")
+                at = end_of_raw(html, tag, at)
             continue
         if tag in SPACED:
             text.append(" ")
@@ -121,8 +127,7 @@ def read_page(html: str) -> tuple[str, list[Block]]:
             open_tags.append((tag, here))
         else:
             open_tags.append((tag, None))
-    if not raw:
-        text.append(html[at:])
+    text.append(html[at:])
     flush()
     written: list[str] = []
     count = 0
