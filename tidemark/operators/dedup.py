@@ -82,39 +82,19 @@ def duplicate_events(valid: DataFrame, silver: DataFrame) -> DataFrame:
     Valid rows and Silver ids are unioned and grouped once by event id, so one
     shuffle answers copies, files, presence in Silver and disagreement.
     Copies disagree when any typed field other than ``batch_id`` differs,
-    nulls counting as equal to nulls.
+    nulls counting as equal to nulls: then the least and the greatest copy do.
     """
     fields = [f for f in EVENT_FIELDS if f not in ("event_id", "batch_id")]
-    landed = valid.select(
-        "event_id",
-        "source_file",
-        *fields,
-        F.lit(True).alias("_landed"),
-    )
-    stored = known_event_ids(silver).select(
-        "event_id",
-        F.lit(None).cast("string").alias("source_file"),
-        *[F.lit(None).cast(valid.schema[f].dataType).alias(f) for f in fields],
-        F.lit(False).alias("_landed"),
-    )
-    both = landed.unionByName(stored)
-    aggs = [
-        F.count_if(F.col("_landed")).alias("copies"),
+    landed = valid.select("event_id", "source_file", F.struct(*fields).alias("copy"))
+    stored = known_event_ids(silver).select("event_id", *[F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in ("source_file", "copy")])
+    grouped = landed.unionByName(stored).groupBy("event_id").agg(
+        F.count("copy").alias("copies"),
         F.count_distinct("source_file").alias("files"),
-        F.max(~F.col("_landed")).alias("in_silver"),
-    ]
-    differs = []
-    for f in fields:
-        v = F.when(F.col("_landed"), F.col(f))
-        aggs += [F.min(v).alias(f"_min_{f}"), F.max(v).alias(f"_max_{f}"), F.count(v).alias(f"_n_{f}")]
-        differs.append(
-            (F.col(f"_min_{f}") != F.col(f"_max_{f}"))
-            | ((F.col(f"_n_{f}") > 0) & (F.col(f"_n_{f}") < F.col("copies")))
-        )
-    conflicting = F.lit(False)
-    for d in differs:
-        conflicting = conflicting | F.coalesce(d, F.lit(False))
-    grouped = both.groupBy("event_id").agg(*aggs)
+        F.max(F.col("copy").isNull()).alias("in_silver"),
+        F.min("copy").alias("least"),
+        F.max("copy").alias("most"),
+    )
+    conflicting = F.col("least") != F.col("most")
     return grouped.filter((F.col("copies") > 1) | ((F.col("copies") == 1) & F.col("in_silver"))).select(
         "event_id", "copies", "files", "in_silver", conflicting.alias("conflicting")
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
-from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from tidemark.operators.gates import GateFailedError
 from tidemark.operators.ledger import discover_batches, parse_batch_path
 from tidemark.operators.metrics import audit_record, file_batch_counts, file_totals
 from tidemark.operators.quality import classify, derive_event_date, enforce_types
-from tidemark.plans.commits import WRITES, Commit, carry_out, change_silver, finish, finish_interrupted, newest_commit
+from tidemark.plans.commits import Commit, carry_out, change_silver, finish, finish_interrupted, newest_commit
 from tidemark.session import at_once, delete_at_exit
 from tidemark.sources.catalog import append_audit, materialize
 from tidemark.sources.id_index import id_part, index_parts, stored_ids
@@ -105,7 +104,8 @@ class IngestRun:
             self.commit = before
         else:
             self.prepare()
-            at_once(*[partial(self.write, name) for name in WRITES])
+            # Ids come after their rows, since the index may be built anew from Silver.
+            at_once(lambda: [self.write("silver"), self.write("ids")], lambda: self.write("audit"))
             finish(self.spark, self.lake, self.commit)
             delete_at_exit(self.spark, self.commit.staged)
         return self.commit.audit_row(self.spark)
