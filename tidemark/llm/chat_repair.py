@@ -113,8 +113,8 @@ def read_span(turns: list[dict], earlier: list[bytes]) -> dict:
     initials = [t["role"][:1] for t in turns]
     numbers = {t["turn"] for t in turns} - {None}
     cells = [{"p": p, "q": q, "cost": c, "audit": a, "roles": r} for (p, q), (c, a, r) in span_cells("".join(codes)).items()]
-    return faults | {"size": len(turns), "numbers": len(numbers), "low": min(numbers, default=None), "high": max(numbers, default=None),
-                     "illegal": illegal_pairs(initials), "first": initials[0], "last": initials[-1], "cells": cells}
+    found = {"size": len(turns), "numbers": len(numbers), "low": min(numbers, default=None), "high": max(numbers, default=None)}
+    return faults | found | {"illegal": illegal_pairs(initials), "first": initials[0], "last": initials[-1], "cells": cells}
 
 
 def illegal_pairs(initials: list[str]) -> int:
