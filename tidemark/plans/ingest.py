@@ -68,11 +68,18 @@ class IngestRun:
         lines.unpersist()
         dates = spark.read.schema(SILVER_SCHEMA).parquet(staged).groupBy("event_date").count().collect()
         self.commit = Commit(
-            run=self.run_id, batch_id=self.batch_id, now=self.now.isoformat(), staged=staged,
-            bronze=bronze, valid=valid, invalid=invalid, dedup=found["dedup"],
-            new=sum(r["count"] for r in dates), dates=sorted(r["event_date"].isoformat() for r in dates),
+            run=self.run_id,
+            batch_id=self.batch_id,
+            now=self.now.isoformat(),
+            staged=staged,
+            bronze=bronze,
+            valid=valid,
+            invalid=invalid,
+            dedup=found["dedup"],
+            new=sum(r["count"] for r in dates),
+            dates=sorted(r["event_date"].isoformat() for r in dates),
             gold_behind=before is None or not before.in_gold,
-        )
+        )
         self.commit.save(spark, lake)
         return self.commit
 
