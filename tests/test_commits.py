@@ -11,7 +11,7 @@ from tidemark.model import AUDIT_SCHEMA, SILVER_COLUMNS, Lake
 from tidemark.operators import gates, ledger, metrics
 from tidemark.plans import commits, gold, ingest, process
 from tidemark.plans.landing import TableLanding
-from tidemark.sources import catalog, files, id_index, jsonl, parquet
+from tidemark.sources import catalog, files, id_index, jsonl, logs, parquet
 from tidemark.streaming.ingest_stream import stream_ingest
 from tidemark.tables import Tables
 
@@ -43,7 +43,7 @@ def batches(tables):
 
 def state(spark, lake):
     """All that an ingest writes, without the times of its runs."""
-    rows = [parquet.scan_partitioned_parquet(spark, lake.silver).select(*SILVER_COLUMNS).drop("ingestion_timestamp"), parquet.scan_quarantine(spark, lake.quarantine), catalog.read_log(spark, lake.audit, AUDIT_SCHEMA).drop("processed_at")]
+    rows = [parquet.scan_partitioned_parquet(spark, lake.silver).select(*SILVER_COLUMNS).drop("ingestion_timestamp"), parquet.scan_quarantine(spark, lake.quarantine), logs.read_log(spark, lake.audit, AUDIT_SCHEMA).drop("processed_at")]
     return [normalize(r.collect()) for r in rows]
 
 
@@ -178,7 +178,7 @@ def test_the_stream_with_gold_survives_stops_and_audits_every_file_once(spark, s
     stop["after"] = None
     stream_ingest(spark, lake, f"{scratch}/checkpoint", keep_gold=True).awaitTermination()
     landed = ledger.discover_batches(files.list_files(spark, lake.landing, lake.root)).select("batch_id")
-    assert sorted(catalog.read_log(spark, lake.audit, AUDIT_SCHEMA).select("batch_id").collect()) == sorted(landed.collect())
+    assert sorted(logs.read_log(spark, lake.audit, AUDIT_SCHEMA).select("batch_id").collect()) == sorted(landed.collect())
     silver = parquet.scan_partitioned_parquet(spark, lake.silver)
     assert gates.check_silver_unique(silver).first().passed
     assert gold.verify_gold(spark, lake).first().passed

@@ -11,7 +11,7 @@ from tidemark.operators import ledger, quality
 from tidemark.plans import attempts as attempt_log
 from tidemark.plans import ingest, process
 from tidemark.plans.landing import FolderLanding, TableLanding
-from tidemark.sources import catalog, jsonl, parquet
+from tidemark.sources import catalog, jsonl, logs, parquet
 from tidemark.tables import Tables
 
 UTC = timezone.utc
@@ -42,7 +42,7 @@ def test_first_batch_into_empty_storage_then_rerun(spark, scratch):
     assert sorted(silver(spark, lake).collect()) == stored
     assert parquet.scan_quarantine(spark, lake.quarantine).count() == q1 == a1.invalid_records
     assert a1.asDict() | {"processed_at": None} == a2.asDict() | {"processed_at": None}
-    assert catalog.read_log(spark, lake.audit, AUDIT_SCHEMA).count() == 2
+    assert logs.read_log(spark, lake.audit, AUDIT_SCHEMA).count() == 2
     assert len(stored) == a1.silver_records
 
 
@@ -77,7 +77,7 @@ def test_restart_after_a_stop_between_writes_converges(spark, scratch):
     assert sorted(parquet.scan_quarantine(spark, clean.quarantine).collect(), key=repr) == sorted(
         parquet.scan_quarantine(spark, broken.quarantine).collect(), key=repr
     )
-    assert catalog.read_log(spark, broken.audit, AUDIT_SCHEMA).count() == 1
+    assert logs.read_log(spark, broken.audit, AUDIT_SCHEMA).count() == 1
 
 
 def test_corrected_retry_empties_the_quarantine(spark, scratch):
@@ -105,8 +105,8 @@ def test_backfill_equals_sequential_ingest(spark, scratch):
         ingest.ingest_batch(spark, seq, landing.lines([r.path]), r.batch_id, NOW)
     assert sorted(silver(spark, bulk).collect()) == sorted(silver(spark, seq).collect())
     key = ["batch_id", "bronze_records", "valid_records", "invalid_records", "silver_records", "status"]
-    b = sorted(catalog.read_log(spark, bulk.audit, AUDIT_SCHEMA).select(*key).collect())
-    s = sorted(catalog.read_log(spark, seq.audit, AUDIT_SCHEMA).select(*key).collect())
+    b = sorted(logs.read_log(spark, bulk.audit, AUDIT_SCHEMA).select(*key).collect())
+    s = sorted(logs.read_log(spark, seq.audit, AUDIT_SCHEMA).select(*key).collect())
     assert s == b
     again = ingest.backfill_batches(spark, bulk, landing, NOW + timedelta(days=1))
     assert again.count() == 0

@@ -197,6 +197,11 @@ class Lake:
         """Folder of the record of the newest ingest and its staged rows."""
         return f"{self.silver}_commit"
 
+    @property
+    def withdrawn(self) -> str:
+        """Folder of the log of withdrawn batches."""
+        return f"{self.audit}_withdrawn"
+
     @property
     def landing(self) -> str:
         return f"{self.root}/{LANDING_PREFIX.rstrip('/')}"

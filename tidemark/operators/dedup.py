@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import lit_timestamp, utc_date
+from tidemark.functions import batch_id_of, lit_timestamp, utc_date
 from tidemark.model import EVENT_FIELDS, SILVER_COLUMNS
 
 DEDUP_COLUMNS = ["source_file", "event_id", "line_no"] + [f for f in EVENT_FIELDS if f != "event_id"]
@@ -76,6 +76,48 @@ def first_copy_per_event(
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def last_copy_per_event(
+    valid: DataFrame,
+    order: Sequence[str] = ("event_timestamp", "file_batch_id", "line_no"),
+) -> DataFrame:
+    """One row per event id over many files: the latest, then the last to arrive."""
+    w = Window.partitionBy("event_id").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def trace_lines(classified: DataFrame, silver: DataFrame) -> DataFrame:
+    """What became of every line when its files were ingested in batch-id order.
+
+    ``classified`` holds the lines with ``is_valid``, ``silver`` what was stored
+    before. The outcome is ``rejected`` (not valid), ``repeated`` (another line of
+    its file was kept for the event), ``known`` (kept, but the event was stored
+    already) or ``stored``. stored_file and stored_line name the line stored for the
+    event, null where that was none of these lines.
+
+    Copies are first reduced to one row per file and event, and the lines are joined
+    with those, so the lines of a frequent event can be split among tasks.
+    """
+    lines = classified.select("source_file", "line_no", "event_id", "event_timestamp", "is_valid")
+    place = F.struct("event_timestamp", "line_no")
+    kept = lines.filter("is_valid").groupBy("source_file", "event_id").agg(F.min(place).alias("kept"))
+    first = F.min(F.struct(batch_id_of("source_file").alias("batch"), "kept", "source_file"))
+    stored = kept.groupBy("event_id").agg(first.alias("first")).join(silver.select("event_id"), "event_id", "left_anti")
+    found = kept.join(stored, "event_id", "left").select(
+        "source_file",
+        "event_id",
+        F.col("kept.line_no").alias("kept_line"),
+        F.col("first.source_file").alias("stored_file"),
+        F.col("first.kept.line_no").alias("stored_line"),
+    )
+    valid = lines.filter("is_valid").join(found, ["source_file", "event_id"])
+    is_stored = (F.col("source_file") == F.col("stored_file")) & (F.col("line_no") == F.col("stored_line"))
+    outcome = F.when(F.col("line_no") != F.col("kept_line"), "repeated").when(is_stored, "stored").otherwise("known")
+    rejected = lines.filter("NOT is_valid").select(
+        "source_file", "line_no", F.lit("rejected").alias("outcome"), F.lit(None).cast("string").alias("stored_file"), F.lit(None).cast("int").alias("stored_line")
+    )
+    return valid.select("source_file", "line_no", outcome.alias("outcome"), "stored_file", "stored_line").union(rejected)
+
+
 def duplicate_events(valid: DataFrame, silver: DataFrame) -> DataFrame:
     """Event ids seen in more than one valid row, or in one and in Silver.
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import lit_timestamp
 from tidemark.model import ATTEMPT_COLUMNS, ATTEMPT_LOG_SCHEMA, Lake
 from tidemark.operators.ledger import NoRunningAttemptError, attempt_current_state, closing_rows, new_attempt_rows
-from tidemark.sources.catalog import append_table, materialize, read_log
+from tidemark.sources.catalog import append_table, materialize
+from tidemark.sources.logs import read_log
 
 
 def read_attempt_log(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import lit_timestamp
 from tidemark.model import AUDIT_SCHEMA, SILVER_SCHEMA, Lake
+from tidemark.plans.rewrites import carry_out_rewrite, unfinished_rewrite
 from tidemark.sources import files
-from tidemark.sources.catalog import append_audit, read_log
+from tidemark.sources.catalog import append_audit
 from tidemark.sources.id_index import add_ids, mark_stale
+from tidemark.sources.logs import read_log
 from tidemark.sources.parquet import append_silver, scan_dates
 
 WRITES = ("silver", "ids", "audit")
@@ -100,7 +102,13 @@ def finish(spark: SparkSession, lake: Lake, commit: Commit) -> None:
 
 
 def finish_interrupted(spark: SparkSession, lake: Lake) -> Commit | None:
-    """Finish the newest ingest if it was stopped halfway; returns it then."""
+    """Finish the newest ingest if it was stopped halfway; returns it then.
+
+    A change of stored rows that was stopped is finished too.
+    """
+    rewrite = unfinished_rewrite(spark, lake)
+    if rewrite is not None:
+        carry_out_rewrite(spark, lake, rewrite)
     commit = newest_commit(spark, lake)
     if commit is None or commit.finished:
         return None

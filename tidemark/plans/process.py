@@ -31,7 +31,8 @@ from tidemark.plans.attempts import close_attempt, current_attempts, open_attemp
 from tidemark.plans.gold import update_gold, verify_gold
 from tidemark.plans.ingest import IngestRun
 from tidemark.session import at_once
-from tidemark.sources.catalog import read_log, register_dates, scan_serving_table
+from tidemark.sources.catalog import register_dates, scan_serving_table
+from tidemark.sources.logs import read_log
 
 OUTCOME_SCHEMA = T.StructType(
     [

@@ -11,7 +11,8 @@ from tidemark.model import ATTEMPT_SCHEMA, AUDIT_SCHEMA, Lake
 from tidemark.operators.ledger import check_audit, latest_audit, stale_attempts
 from tidemark.plans.attempts import close_attempts, current_attempts
 from tidemark.plans.gold import refresh_gold
-from tidemark.sources.catalog import materialize, read_log
+from tidemark.sources.catalog import materialize
+from tidemark.sources.logs import read_log
 
 
 INTERRUPTED = "interrupted: no sound audit row since the attempt started"

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of
 from tidemark.model import SILVER_COLUMNS
-from tidemark.operators import quality, reports
-from tidemark.plans import ingest, replay
+from tidemark.operators import dedup, quality, reports
+from tidemark.operators.ledger import discover_batches
+from tidemark.plans import corrections, ingest, replay
 from tidemark.plans.compaction import compact_silver
 from tidemark.plans.table_runs import CLOCK, _lake, _landing, _seed, backfill_batches
 from tidemark.sources import parquet
@@ -81,3 +82,31 @@ def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     _seed(t, lake)
     ingest.backfill_batches(spark, lake, _landing(t), CLOCK)
     return replay.replay_quarantine(spark, lake, RELAXED_RULES, CLOCK + timedelta(days=14))
+
+
+def trace_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every line of the discovered files in a bulk backfill."""
+    t = Tables(spark, tables_dir)
+    landing = _landing(t)
+    lines = landing.lines(discover_batches(landing.listing(), landing.prefix))
+    return dedup.trace_lines(quality.classify(quality.enforce_types(lines)), t.silver_trips)
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batch with the most lines withdrawn after a bulk backfill."""
+    t = Tables(spark, tables_dir)
+    lake = _lake(spark, "withdraw")
+    _seed(t, lake)
+    ingest.backfill_batches(spark, lake, _landing(t), CLOCK)
+    lines = t.trip_events.groupBy(F.col("source_file").alias("path")).count()
+    largest = discover_batches(t.batch_files).join(lines, "path").orderBy(F.desc("count"), F.desc("batch_id")).first()
+    return corrections.withdraw_batch(spark, lake, _landing(t), largest.batch_id, CLOCK + timedelta(days=14))
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events replaced by later corrected copies after a bulk backfill."""
+    t = Tables(spark, tables_dir)
+    lake = _lake(spark, "corrections")
+    _seed(t, lake)
+    ingest.backfill_batches(spark, lake, _landing(t), CLOCK)
+    return corrections.apply_corrections(spark, lake, _landing(t), CLOCK + timedelta(days=14))

@@ -32,7 +32,7 @@ from tidemark.plans import ingest as ingest_jobs
 from tidemark.plans import process as process_jobs
 from tidemark.plans.landing import TableLanding
 from tidemark.session import delete_at_exit, new_run_folder
-from tidemark.sources import catalog, files, jsonl, parquet
+from tidemark.sources import catalog, files, jsonl, logs, parquet
 from tidemark.tables import Tables
 
 # Pinned clock of table runs: the end of the tables' period.
@@ -470,7 +470,7 @@ def rerun_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = CLOCK + timedelta(hours=1)
     for now in (CLOCK, later):
         ingest_jobs.ingest_batch(spark, lake, _file_lines(t, path), _stem(path), now)
-    return catalog.read_log(spark, lake.audit, AUDIT_SCHEMA)
+    return logs.read_log(spark, lake.audit, AUDIT_SCHEMA)
 
 
 def resume_after_failure(spark: SparkSession, tables_dir: str) -> DataFrame:

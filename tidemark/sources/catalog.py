@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tidemark.session import delete_at_exit, new_run_folder
+from tidemark.sources.logs import snapshot_when_due
 
 
 def _quote(name: str) -> str:
@@ -48,9 +49,10 @@ def append_table(df: DataFrame, path: str, table: str | None = None) -> None:
 
     Earlier rows always survive: nothing is replaced or removed.
     """
+    spark = df.sparkSession
     df.write.mode("append").parquet(path)
+    snapshot_when_due(spark, path, df.schema)
     if table is not None:
-        spark = df.sparkSession
         register_table(spark, table, path, df.schema)
         spark.catalog.refreshTable(table)
 
@@ -112,10 +114,3 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(folder)
     delete_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
-
-
-def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an append-only table folder, or an empty table when it is absent."""
-    from tidemark.sources.parquet import scan_partitioned_parquet
-
-    return scan_partitioned_parquet(spark, path, schema)
