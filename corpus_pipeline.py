@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import byte_pairs, near_copies, personal_data, source_mix, toxicity
-from tidemark.llm.batches import keep
+from tidemark.llm.batches import keep, unused_name
 from tidemark.llm.queries import table, tokenizer_path
 
 
@@ -32,7 +32,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every source's documents as often as its target weight asks for."""
-    return source_mix.write_out(source_mix.mix_sources(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    mix = unused_name(docs, "mix")
+    return source_mix.write_out(source_mix.mix_sources(docs, into=mix), mix=mix).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm import byte_pairs, near_copies, personal_data, repeats, source_mix, toxicity
+from tidemark.llm.batches import unused_name
 from tidemark.llm.page_text import extract_text
+from tidemark.llm.private_examples import EXAMPLES
 
 ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "one two"), (5, "one two"), (6, "é😀 " * 3000)]
 
@@ -73,6 +75,16 @@ def test_mix_meets_targets_and_writes_what_it_counts(spark):
     assert source_mix.mix_sources(table(spark, [], "doc_id long, source string, text string")).count() == 0
 
 
+def test_mix_keeps_columns_whatever_their_names(spark):
+    names = ["mix", "_size", "_order", "_draw", "_border", "_cut"]
+    docs = table(spark, [(i, "a", "one two three") for i in range(9)], "doc_id long, source string, text string")
+    docs = docs.select("*", *[F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names])
+    into = unused_name(docs, "mix")
+    written = source_mix.write_out(source_mix.mix_sources(docs, into=into), mix=into)
+    assert written.columns == docs.columns
+    assert all(r[n] == f"{n}{r.doc_id}" for r in written.collect() for n in names)
+
+
 def test_mix_takes_a_pass_that_rounding_completes(spark):
     docs = table(spark, [(1, "a", "one two three")], "doc_id long, source string, text string")
     found = source_mix.mix_sources(docs, weights=(1.0,), share=0.9).select("mix.*").first()
@@ -172,6 +184,25 @@ def test_every_term_with_enough_evidence_is_learned(spark):
     assert set(toxicity.learn_terms(table(spark, rows, "key long, toxic int, text string"))) == set(insults)
 
 
+def test_short_and_long_terms_are_learned_whole(spark):
+    # Invented insults of three and sixteen letters; harmless texts have words that begin like them.
+    rows = [(i, f"green stone {'you zub vrandolkimpsters' if i % 2 else 'zubelor vrandolkimpse'} {i}") for i in range(200)]
+    labels = table(spark, [(i, i % 2) for i in range(200)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(table(spark, rows), labels)
+    probes = table(spark, [(1, "you zub"), (2, "vrandolkimpsters"), (3, "zubelor"), (4, "vrandolkimpse")])
+    score = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(probes, model).collect()}
+    assert {f"zub{toxicity.END}", "vrandolkimpsters"} <= set(model.terms)
+    assert min(score[1], score[2]) > toxicity.THRESHOLD > max(score[3], score[4])
+
+
+def test_the_span_model_describes_whole_words():
+    words = [text[s:e] for text in map(str, EXAMPLES) for s, e in personal_data.marked_words(text)]
+    assert max(sum(1 for _ in personal_data.RUNS.finditer(w)) for w in words) < personal_data.MANY_RUNS
+    shape = lambda word: personal_data.shape_features(word, 0, len(word), 0, len(word))
+    assert shape("1" * 90) != shape("1" * 80 + "x" * 10) != shape("1" * 80)
+    assert shape("(" * 200_000 + "@")
+
+
 def test_template_and_menus_go_and_varying_text_stays(spark):
     # Made-up pages of one site without a marked article.
     page = "<body><div id=top-menu>Home</div><div class=c><h2>Title {0}</h2><p>Text&nbsp;{0} <b>x</b>y<ul><li>one<li>two{0}</ul></div><div>Always here</div><div class=comments><p>me too</p></div></body>"

@@ -90,3 +90,11 @@ def keep_in_buckets(df: DataFrame, column: str, buckets: int, label: str) -> Dat
     name = folder.rsplit("/", 1)[-1].replace("-", "_")
     df.repartition(buckets, column).dropDuplicates([column]).write.bucketBy(buckets, column).sortBy(column).option("path", folder).saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, after as many underscores as it takes to be new among the columns."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,11 +29,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARKS = re.compile(r"[0-9@]")
-CORE = re.compile(r"[(+]*[0-9A-Za-z](?:.*[0-9A-Za-z])?\)?", re.S)
+CORE = re.compile(r"(?<![(+])[(+]*[0-9A-Za-z](?:.*[0-9A-Za-z])?\)?", re.S)
 RUNS = re.compile(r"([0-9]+)|([a-z]+)|([A-Z]+)|([^0-9a-zA-Z])\4*")
 MARKED = re.compile(r"\{(\w+)\|([^}]*)\}")
 N_FEATURES = 6
-LONGEST_WORD = 80
+# More runs of letters, digits or equal marks than any word of the examples has.
+MANY_RUNS = 64
 
 Span = tuple[int, int, int]  # kind number, start, end
 
@@ -82,10 +84,13 @@ def marked_words(text: str) -> list[tuple[int, int]]:
 
 
 def shape_features(text: str, start: int, end: int, before: int, after: int) -> list[str]:
-    """Word-shape features; ``before`` and ``after`` are the neighbouring marked words' borders."""
-    word = text[start:end][:LONGEST_WORD]
+    """Word-shape features; ``before`` and ``after`` are the neighbouring marked words' borders.
+
+    The shape of a word of ``MANY_RUNS`` runs equals no example's, so its first runs say all.
+    """
+    word = text[start:end]
     core = m[0] if (m := CORE.search(word)) else word
-    kinds = [(m.lastindex, len(m[0]), m[4]) for m in RUNS.finditer(core)]
+    kinds = [(m.lastindex, len(m[0]), m[4]) for m in islice(RUNS.finditer(core), MANY_RUNS)]
     exact = "".join(f"d{n}" if k == 1 else "a" if k == 2 else "A" if k == 3 else c for k, n, c in kinds)
     rough = "".join("d" if k == 1 else "a" if k in (2, 3) else c for k, n, c in kinds)
     left = text[max(before, start - 20) : start].split()

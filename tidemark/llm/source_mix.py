@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import keep
+from tidemark.llm.batches import keep, unused_name
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -31,24 +31,24 @@ def prose_quality(text: Column, size: Column) -> Column:
     return 1 / (1 + 4 * F.coalesce(F.regexp_count(text, F.lit("[#$%&*|<>{}]")), F.lit(0)) / F.greatest(size, F.lit(1)))
 
 
-def draw(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
-    """Adds a struct ``_draw`` of id, source, size, order (the exponential key) and key range."""
-    size = word_count(F.col(text))
+def draw(docs: DataFrame, key: str, text: str, source: str, seed: int, into: str) -> DataFrame:
+    """Adds a struct ``into`` of id, source, size, order (the exponential key) and key range."""
+    size, order = unused_name(docs, "_size"), unused_name(docs, "_order")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) + 0.5) * 2.0**-53
     return (
-        docs.withColumn("_size", size)
-        .withColumn("_order", -F.log(uniform) / prose_quality(F.col(text), F.col("_size")))
+        docs.withColumn(size, word_count(F.col(text)))
+        .withColumn(order, -F.log(uniform) / prose_quality(F.col(text), F.col(size)))
         .withColumn(
-            "_draw",
+            into,
             F.struct(
                 F.col(key).alias("id"),
                 F.col(source).alias("source"),
-                F.col("_size").alias("size"),
-                F.col("_order").alias("order"),
-                F.least((KEY_RANGES * (1 - F.exp(-F.col("_order")))).cast("int"), F.lit(KEY_RANGES - 1)).alias("range"),
+                F.col(size).alias("size"),
+                F.col(order).alias("order"),
+                F.least((KEY_RANGES * (1 - F.exp(-F.col(order)))).cast("int"), F.lit(KEY_RANGES - 1)).alias("range"),
             ),
         )
-        .drop("_size", "_order")
+        .drop(size, order)
     )
 
 
@@ -121,40 +121,44 @@ def mix_sources(
     share: float = SHARE,
     most: float = MOST_PASSES,
     seed: int = 17,
+    into: str = "mix",
 ) -> DataFrame:
-    """The documents with a struct ``mix``: size, source_size, target, passes, rest and taken.
+    """The documents with a struct ``into``: size, source_size, target, passes, rest and taken.
 
     Sizes are words. Sources are weighted in code-point order, null last, the
     weights repeating. ``taken`` is how many words the mix takes of a document:
     ``passes`` whole copies and ``rest`` words of one more, which is shorter
     than the document only where a source's budget ends. Empty and null texts
     have size 0 and are not taken; an empty table stays empty. The draw
-    depends on the seed and the key alone, so reruns agree.
+    depends on the seed and the key alone, so reruns agree. Other columns pass
+    through, whatever their names; only one named ``into`` is replaced.
     """
-    drawn = draw(docs, key, text, source, seed)
-    borders = source_borders(keep(drawn.select("_draw.*"), "mix-draws"), weights, share, most)
-    here = F.struct(F.col("_draw.order").alias("order"), F.col("_draw.id").alias("id"))
-    rest = F.when(here < F.col("_border.border"), F.col("_draw.size")).when(here == F.col("_border.border"), F.col("_border.rest")).otherwise(F.lit(0))
-    size, passes = F.col("_draw.size"), F.col("_border.passes")
-    joined = drawn.join(borders.select(F.struct(*borders.columns).alias("_border")), F.col("_draw.source").eqNullSafe(F.col("_border.source")))
+    own, edge = unused_name(docs, "_draw"), unused_name(docs, "_border")
+    drawn = draw(docs, key, text, source, seed, own)
+    borders = source_borders(keep(drawn.select(f"{own}.*"), "mix-draws"), weights, share, most)
+    here = F.struct(F.col(f"{own}.order").alias("order"), F.col(f"{own}.id").alias("id"))
+    rest = F.when(here < F.col(f"{edge}.border"), F.col(f"{own}.size")).when(here == F.col(f"{edge}.border"), F.col(f"{edge}.rest")).otherwise(F.lit(0))
+    size, passes = F.col(f"{own}.size"), F.col(f"{edge}.passes")
+    joined = drawn.join(borders.select(F.struct(*borders.columns).alias(edge)), F.col(f"{own}.source").eqNullSafe(F.col(f"{edge}.source")))
     return joined.withColumn(
-        "mix",
+        into,
         F.struct(
             size.alias("size"),
-            F.col("_border.source_size").alias("source_size"),
-            F.col("_border.target").alias("target"),
+            F.col(f"{edge}.source_size").alias("source_size"),
+            F.col(f"{edge}.target").alias("target"),
             passes.alias("passes"),
             rest.alias("rest"),
             (passes * size + rest).alias("taken"),
         ),
-    ).drop("_draw", "_border")
+    ).drop(own, edge)
 
 
-def write_out(mixed: DataFrame, text: str = "text") -> DataFrame:
-    """The mix itself: each document as often as it is taken, the last copy cut to ``rest`` words."""
+def write_out(mixed: DataFrame, text: str = "text", mix: str = "mix") -> DataFrame:
+    """The mix that the struct ``mix`` counts: each document as often as it is taken, the last copy cut to ``rest`` words."""
     words = F.split(F.col(text), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     # Leading white space makes a piece of its own, without a word.
     lead = F.col(text).rlike(r"^[\x20\x09-\x0D]").cast("int")
-    cut = F.array_join(F.slice(words, F.lit(1), (F.col("mix.rest") + lead).cast("int")), "")
-    copies = F.concat(F.array_repeat(F.lit(False), F.col("mix.passes").cast("int")), F.when(F.col("mix.rest") > 0, F.array(F.col("mix.rest") < F.col("mix.size"))).otherwise(F.array().cast("array<boolean>")))
-    return mixed.filter("mix.taken > 0").withColumn("_cut", F.explode(copies)).withColumn(text, F.when(F.col("_cut"), cut).otherwise(F.col(text))).drop("_cut", "mix")
+    cut = F.array_join(F.slice(words, F.lit(1), (F.col(f"{mix}.rest") + lead).cast("int")), "")
+    copies = F.concat(F.array_repeat(F.lit(False), F.col(f"{mix}.passes").cast("int")), F.when(F.col(f"{mix}.rest") > 0, F.array(F.col(f"{mix}.rest") < F.col(f"{mix}.size"))).otherwise(F.array().cast("array<boolean>")))
+    shorter = unused_name(mixed, "_cut")
+    return mixed.filter(F.col(f"{mix}.taken") > 0).withColumn(shorter, F.explode(copies)).withColumn(text, F.when(F.col(shorter), cut).otherwise(F.col(text))).drop(shorter, mix)

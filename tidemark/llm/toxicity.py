@@ -1,6 +1,6 @@
 """Toxicity scores from a learned lexicon that also matches misspelled terms.
 
-Terms are word beginnings that labelled toxic documents use far more often
+Terms are word beginnings, and short words, that labelled toxic documents use far more often
 than others. A Levenshtein automaton runs over the trie of terms, so a word
 matches a term it starts with, or one that it equals but for one edit. Every
 match counts by its term's weight and by its context: less inside quotation
@@ -24,7 +24,9 @@ from tidemark.llm.batches import filter_text, keep, map_rows
 SAMPLE_ROWS = 10_000
 LEAST_EVIDENCE = 20.0
 LEAST_WEIGHT = 1.6
-SHORTEST_TERM, LONGEST_TERM = 4, 12
+SHORTEST_START, LONGEST_START = 4, 12
+# Ends the terms that are whole words, not beginnings.
+END = " "
 SHORTEST_FUZZY = 5
 THRESHOLD = 0.3
 WORD = re.compile(r"[^\W\d_]+")
@@ -95,7 +97,7 @@ class FuzzyTrie:
         return to
 
     def _read(self, word: str) -> tuple[int, Match | None]:
-        """The state after the word, and the heaviest term that the word begins with."""
+        """The state after the word, and the heaviest term that it begins with or, if short, equals."""
         at, best = self.first, None
         for letter in word:
             to = self.moves[at].get(letter)
@@ -104,6 +106,9 @@ class FuzzyTrie:
                 break
             if (found := self.begins[at]) and (not best or found[1] > best[1]):
                 best = found
+        if at and not best:
+            to = self.moves[at].get(END)
+            best = self.begins[self._move(at, END) if to is None else to]
         return at, best
 
     def match(self, word: str) -> Match | None:
@@ -183,14 +188,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> tuple[flo
 
 
 def learn_terms(sample: DataFrame) -> dict[str, float]:
-    """Word beginnings that toxic documents of the sample use more often, with log-odds weights."""
+    """Terms that toxic documents of the sample use more often, with log-odds weights.
+
+    Words of fewer than ``SHORTEST_START`` letters are terms as a whole, since many other
+    words begin with them. Of longer words beginnings of up to ``LONGEST_START``
+    letters are tried, and the word itself.
+    """
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, other = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not other:
         return {}
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(rf"\p{{L}}{{{SHORTEST_TERM},}}"), F.lit(0)))
-    lengths = F.sequence(F.lit(SHORTEST_TERM), F.least(F.length("word"), F.lit(LONGEST_TERM)))
-    starts = sample.select("key", "toxic", F.explode(words).alias("word")).select("key", "toxic", F.explode(F.transform(lengths, lambda n: F.left(F.col("word"), n))).alias("term"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    length = F.length("word")
+    lengths = F.array_union(F.sequence(F.lit(SHORTEST_START), F.least(length, F.lit(LONGEST_START))), F.array(length))
+    terms = F.when(length < SHORTEST_START, F.array(F.concat("word", F.lit(END)))).otherwise(F.transform(lengths, lambda n: F.left(F.col("word"), n)))
+    starts = sample.select("key", "toxic", F.explode(words).alias("word")).select("key", "toxic", F.explode(terms).alias("term"))
     a, b = F.col("a"), F.col("b")
     expected = (a + b) * toxic / (toxic + other)
     evidence = 2 * (a * F.log(a / expected) + F.when(b > 0, b * F.log(b / (a + b - expected))).otherwise(0.0))
