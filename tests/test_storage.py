@@ -104,6 +104,38 @@ def test_quarantine_replace_and_clear_touch_one_batch(spark, scratch):
     assert set(QUARANTINE_FILE_SCHEMA.fieldNames()) - {"cleared"} - set(parquet.scan_quarantine(spark, root, diagnostics=True).columns) == set()
 
 
+def _held(spark, root):
+    return sorted((r.quarantine_batch, r.event_id) for r in parquet.scan_quarantine(spark, root).collect())
+
+
+def test_quarantine_of_many_batches_shares_files(spark, scratch):
+    root = f"{scratch}/q"
+    day = F.expr("date_add(DATE'2026-01-01', cast(id % 2 AS int))")
+    rows = spark.range(400).select(F.concat(F.lit("b"), F.col("id") % 200).alias("quarantine_batch"), F.col("id").cast("string").alias("event_id"), day.alias("event_date"))
+    parquet.write_quarantine_batches(rows, root)
+    assert sum(n.endswith(".parquet") for _, _, names in os.walk(root) for n in names) < 20
+    assert _held(spark, root) == sorted((r.quarantine_batch, r.event_id) for r in rows.collect())
+
+
+def test_newest_write_of_a_batch_counts_in_any_mix(spark, scratch):
+    root = f"{scratch}/q"
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "quarantine_batch string, event_id string")
+
+    parquet.replace_quarantine(rows(("a", "1")), root, "a")
+    parquet.write_quarantine_batches(rows(("a", "2"), ("b", "2"), ("c", "2")), root)
+    assert _held(spark, root) == [("a", "2"), ("b", "2"), ("c", "2")]
+    parquet.replace_quarantine(rows(("b", "3"), ("b", "3")), root, "b")
+    parquet.clear_stale_quarantine(spark, root, "c")
+    assert _held(spark, root) == [("a", "2"), ("b", "3"), ("b", "3")]
+    parquet.write_quarantine_batches(rows(("c", "4")), root, emptied=rows(("b", "")))
+    assert _held(spark, root) == [("a", "2"), ("c", "4")]
+    # As a stop leaves it: rows are there, but not the mark of a whole write.
+    parquet.overwrite_partitioned(rows(("a", "5")).withColumn("event_date", F.lit(None).cast("date")), f"{root}/_together/3")
+    assert _held(spark, root) == [("a", "2"), ("c", "4")]
+
+
 def test_audit_appends_survive_a_forgetful_catalog(spark, scratch):
     audit = Tables(spark, data_dir("sf0.01")).batch_audit
     path, table = f"{scratch}/audit", "t_audit_forgetful"

@@ -34,13 +34,11 @@ def replay_quarantine(spark: SparkSession, lake: Lake, rules: Sequence[Rule], no
     stored = scan_partitioned_parquet(spark, lake.silver).select("event_id")
     first = first_copy_per_event(passing.join(stored, "event_id", "left_anti"), ("quarantine_batch", "event_timestamp", "line_no"))
     new_rows = materialize(first.withColumn("ingestion_timestamp", lit_timestamp(now)).select(*SILVER_COLUMNS))
-    folders = materialize(passing.select("quarantine_batch", "event_date").distinct())
-    if folders.isEmpty():
+    released = materialize(passing.select("quarantine_batch").distinct())
+    if released.isEmpty():
         return new_rows
     append_silver(new_rows, lake.silver)
-    touched = F.struct("quarantine_batch", "event_date")
-    names = folders.select(touched.alias("folder"))
-    rest = held.filter(~is_valid(rules)).withColumn("folder", touched).join(names, "folder", "left_semi").drop("folder")
-    write_quarantine_batches(materialize(rest), lake.quarantine, emptied=folders)
+    rest = held.filter(~is_valid(rules)).join(released, "quarantine_batch", "left_semi")
+    write_quarantine_batches(rest, lake.quarantine, emptied=released)
     refresh_gold(spark, lake)
     return new_rows
