@@ -1,5 +1,6 @@
 """Physical plans: pruning, pushdown, broadcast of small batches, no Python."""
 
+import re
 from datetime import datetime, timezone
 
 from tests.conftest import data_dir
@@ -66,3 +67,12 @@ def test_dedup_keeps_one_row_per_key_before_the_shuffle(spark):
     p = plan(d)
     exchange = p.index("Exchange")
     assert "WindowGroupLimit" in p[exchange:], "a partial group limit must run below the exchange"
+
+
+def test_typing_and_filtering_are_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of 8,000 bytes and more, which is many times slower; a query adds its own part to these."""
+    lines = quality.enforce_types(Tables(spark, data_dir("sf0.001")).trip_events)
+    for split in (quality.filter_valid(lines), quality.filter_invalid(lines)):
+        split.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 6000

@@ -18,8 +18,6 @@ ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
     r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-# The offset part alone, to detect times that carry none.
-ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # A plain decimal number with optional exponent; no words such as NaN.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -37,20 +35,28 @@ def iso_timestamp(text: Column | str) -> Column:
     Anything that is not a well-formed, real date and time becomes null.
     """
     s = _col(text)
-    zoned = F.when(s.rlike(ZONE_SUFFIX_PATTERN), s).otherwise(F.concat(s, F.lit("Z")))
+    # In text of this pattern only an offset has its sign six characters from the end.
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))
 
 
+def _decimal_double(text: Column | str) -> Column:
+    """Decimal text as a double, infinite where it is too large; junk is null."""
+    s = _col(text)
+    return F.when(s.rlike(DECIMAL_NUMBER_PATTERN), s.try_cast("double"))
+
+
 def finite_double(text: Column | str) -> Column:
     """Decimal text as a double; junk, NaN, infinities and overflow are null."""
-    s = _col(text)
-    d = F.when(s.rlike(DECIMAL_NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    # Infinity is the greatest but for NaN. Each mention of the number parses it again, and the JVM leaves long code uncompiled.
+    d = _decimal_double(text)
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def truncated_int(text: Column | str) -> Column:
     """Decimal text truncated toward zero into a 32-bit int, else null."""
-    return finite_double(text).try_cast("int")
+    return _decimal_double(text).try_cast("int")
 
 
 def utc_date(ts: Column | str) -> Column:
