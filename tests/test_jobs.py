@@ -112,6 +112,18 @@ def test_backfill_equals_sequential_ingest(spark, scratch):
     assert again.count() == 0
 
 
+def test_backfill_keeps_no_lines_in_memory(spark, scratch, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+
+    def refuse(*_):
+        raise AssertionError("the lines of all batches do not fit in memory")
+
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(t.trip_events), name, refuse)
+    new = ingest.backfill_batches(spark, Lake.at(scratch, "stored_"), TableLanding(t.batch_files, t.trip_events), NOW)
+    assert new.count() > 0
+
+
 def seeded(spark, t, lake):
     parquet.append_silver(t.silver_trips, lake.silver)
     catalog.append_audit(t.batch_audit, lake.audit, lake.audit_table)

@@ -150,7 +150,8 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
     discovered = discover_batches(landing.listing(), landing.prefix)
     lines = landing.lines(discovered)
     classified = derive_event_date(classify(enforce_types(lines))).withColumn("file_batch_id", batch_id_of("source_file"))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored, not cached: the lines of many batches would crowd the executors' memory.
+    classified = materialize(classified)
     per_file = materialize(file_batch_counts(classified))
     bad = per_file.filter(F.col("bronze_records") != F.col("valid_records") + F.col("invalid_records")).limit(20).collect()
     if bad:
@@ -168,5 +169,4 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
     old = scan_quarantine(spark, lake.quarantine).join(discovered, F.col("quarantine_batch") == discovered["batch_id"], "left_semi")
     write_quarantine_batches(rejected, lake.quarantine, emptied=materialize(old.select("quarantine_batch").distinct()))
     append_audit(audit_record(counts, now), lake.audit, lake.audit_table)
-    classified.unpersist()
     return new_rows
