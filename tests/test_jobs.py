@@ -208,3 +208,42 @@ def test_ingesting_a_landed_file_by_path_matches_the_table_run(spark, scratch):
     assert sorted(silver(spark, by_file).collect(), key=repr) == sorted(silver(spark, by_table).collect(), key=repr)
     with pytest.raises(ValueError):
         ingest.ingest_file(spark, by_file, "lake/bronze/trip_events/notes.txt", NOW)
+
+BATCH_TIMES = ("20260301_000000", "20260302_000000", "20260303_000000", "20260304_000000", "20260305_000000")
+
+
+def small_landing(spark, fares):
+    """Batches of made-up trips: one event that all of them hold, and one of its own with the given fare."""
+    paths = [f"lake/bronze/trip_events/batch_{b}.jsonl" for b in BATCH_TIMES]
+    trip = ("2026-03-01T00:00:00Z", "Z", "Y", "1", "5")
+    rows = [(p, n, event, *trip, fare, "1", None, None, None, None, None) for i, p in enumerate(paths) for n, event, fare in ((1, "shared", str(i + 1)), (2, f"own {i}", fares[i]))]
+    listing = spark.createDataFrame([(p, 1, NOW) for p in paths], "path string, size_bytes long, modified_at timestamp")
+    return TableLanding(listing, spark.createDataFrame(rows, RAW_LINE_SCHEMA))
+
+
+def test_all_pending_batches_share_one_ingest_with_an_attempt_each(spark, scratch, monkeypatch):
+    lake = Lake.at(scratch, "allpending_")
+    alone = []
+    run = ingest.IngestRun.run
+    monkeypatch.setattr(ingest.IngestRun, "run", lambda self: (alone.append(self.batch_id), run(self))[1])
+    done = process.process_until_idle(spark, lake, small_landing(spark, ["9"] * 5), NOW).collect()
+    newest_first = [f"batch_{b}" for b in reversed(BATCH_TIMES)]
+    assert [tuple(r) for r in done] == [(b, "SUCCESS", i) for i, b in enumerate(newest_first, 1)]
+    assert alone == newest_first[:1]
+    times = {b: (NOW + i * timedelta(minutes=5)).replace(tzinfo=None) for i, b in enumerate(newest_first)}
+    attempts = attempt_log.current_attempts(spark, lake).collect()
+    assert sorted((r.batch_id, r.status, r.started_at, r.finished_at) for r in attempts) == sorted((b, "SUCCESS", t, t) for b, t in times.items())
+    audit = logs.read_log(spark, lake.audit, AUDIT_SCHEMA).collect()
+    assert sorted((r.batch_id, r.silver_records, r.processed_at) for r in audit) == sorted((b, 2, t) for b, t in times.items())
+    stored = {r.event_id: (r.fare_inr, r.ingestion_timestamp) for r in silver(spark, lake).collect()}
+    own = {f"own {i}": (9.0, times[f"batch_{b}"]) for i, b in enumerate(BATCH_TIMES)}
+    assert stored == own | {"shared": (5.0, times[newest_first[0]])}
+
+
+def test_processing_stops_at_the_first_batch_that_fails(spark, scratch):
+    lake = Lake.at(scratch, "stopsat_")
+    # The second oldest batch has a fare that Gold cannot sum.
+    done = process.process_until_idle(spark, lake, small_landing(spark, ["9", "1e30", "9", "9", "9"]), NOW).collect()
+    assert [(r.batch_id[6:], r.status) for r in done] == [(b, "SUCCESS") for b in BATCH_TIMES[:1:-1]] + [(BATCH_TIMES[1], "FAILED")]
+    attempts = attempt_log.current_attempts(spark, lake).collect()
+    assert sorted((r.batch_id, r.status) for r in attempts) == sorted((r.batch_id, r.status) for r in done)

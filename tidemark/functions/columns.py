@@ -99,8 +99,10 @@ def half_up_round(total: Column) -> Column:
     return F.round(total, 2).cast("double")
 
 
-def lit_timestamp(value: datetime) -> Column:
-    """A timestamp literal for a Python datetime; naive values are UTC."""
+def lit_timestamp(value: datetime | Column) -> Column:
+    """A timestamp literal for a Python datetime; naive values are UTC. A column stays as it is."""
+    if isinstance(value, Column):
+        return value
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return F.lit(value).cast("timestamp")

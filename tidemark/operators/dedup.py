@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
@@ -65,14 +65,14 @@ def new_events(dedup: DataFrame, silver: DataFrame, now: datetime) -> DataFrame:
 
 def first_copy_per_event(
     valid: DataFrame,
-    order: Sequence[str] = ("file_batch_id", "event_timestamp", "line_no"),
+    order: Sequence[str | Column] = ("file_batch_id", "event_timestamp", "line_no"),
 ) -> DataFrame:
     """One row per event id over many files: the smallest file batch id first.
 
     Equals ingesting the files one by one in batch-id order, because each file
     stores exactly the ids no earlier file stored.
     """
-    w = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    w = Window.partitionBy("event_id").orderBy(*[F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order])
     return valid.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 

@@ -176,7 +176,7 @@ def check_audit(attempts: DataFrame, audit: DataFrame) -> DataFrame:
     )
 
 
-def new_attempt_rows(batches: DataFrame, now: datetime) -> DataFrame:
+def new_attempt_rows(batches: DataFrame, now: datetime | Column) -> DataFrame:
     """A RUNNING ledger row with a fresh UUID for each batch.
 
     The ids are random: materialize the rows (see ``sources.catalog``) before
@@ -195,7 +195,7 @@ def new_attempt_rows(batches: DataFrame, now: datetime) -> DataFrame:
 TERMINAL_STATUSES = ["SUCCESS", "FAILED"]
 
 
-def closing_rows(current: DataFrame, outcomes: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+def closing_rows(current: DataFrame, outcomes: DataFrame, now: datetime | Column) -> tuple[DataFrame, DataFrame]:
     """Terminal rows for outcomes of RUNNING attempts, and the refused outcomes.
 
     ``outcomes`` has ``attempt_id``, ``status`` and ``failure_reason``. Only

@@ -188,7 +188,7 @@ def approx_batch_counts(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def audit_record(counts: DataFrame, now: datetime) -> DataFrame:
+def audit_record(counts: DataFrame, now: datetime | Column) -> DataFrame:
     """The audit row of each batch from its counts.
 
     ``silver_records`` is the count after in-batch dedup and before ids known

@@ -10,10 +10,9 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import lit_timestamp
 from tidemark.model import ATTEMPT_COLUMNS, ATTEMPT_LOG_SCHEMA, Lake
 from tidemark.operators.ledger import NoRunningAttemptError, attempt_current_state, closing_rows, new_attempt_rows
 from tidemark.sources.catalog import append_table, materialize
@@ -35,20 +34,21 @@ def seed_attempts(ledger: DataFrame, lake: Lake) -> None:
     append_table(rows, lake.attempts)
 
 
-def open_attempts(batches: DataFrame, lake: Lake, now: datetime) -> DataFrame:
+def open_attempts(batches: DataFrame, lake: Lake, now: datetime | Column) -> DataFrame:
     """Append a RUNNING attempt with a new UUID for each batch.
 
-    The rows are checkpointed before they are appended, so the returned ids
+    ``now`` may be a column of ``batches`` that gives each its own time. The rows are checkpointed before they are appended, so the returned ids
     are the stored ones and stay the same on every read.
     """
-    rows = materialize(new_attempt_rows(batches.select("batch_id"), now))
-    append_table(rows.withColumn("recorded_at", lit_timestamp(now)), lake.attempts)
+    rows = materialize(new_attempt_rows(batches, now))
+    append_table(rows.withColumn("recorded_at", F.col("started_at")), lake.attempts)
     return rows
 
 
-def close_attempts(spark: SparkSession, lake: Lake, outcomes: DataFrame, now: datetime) -> DataFrame:
+def close_attempts(spark: SparkSession, lake: Lake, outcomes: DataFrame, now: datetime | Column) -> DataFrame:
     """Close RUNNING attempts with their outcomes; return refused outcomes.
 
+    ``now`` may be ``started_at``, for attempts that have a time of their own.
     Outcomes for attempts that are not RUNNING change nothing. A call in which
     no outcome matches a RUNNING attempt fails and leaves the ledger as it was.
     The closing rows are checkpointed before the append, so the refused
@@ -59,7 +59,7 @@ def close_attempts(spark: SparkSession, lake: Lake, outcomes: DataFrame, now: da
     closed = materialize(closed)
     if closed.isEmpty():
         raise NoRunningAttemptError("no outcome matches a RUNNING attempt")
-    append_table(closed.withColumn("recorded_at", lit_timestamp(now)), lake.attempts)
+    append_table(closed.withColumn("recorded_at", F.col("finished_at")), lake.attempts)
     return refused
 
 

@@ -12,7 +12,7 @@ import uuid
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import batch_id_of, lit_timestamp, utc_date
@@ -136,6 +136,60 @@ def ingest_file(spark: SparkSession, lake: Lake, path: str, now: datetime, prefi
     return ingest_batch(spark, lake, lines, parsed["batch_id"], now)
 
 
+class BulkIngest:
+    """One ingest of many batches, with the result of ingesting them one by one.
+
+    ``batches`` has the path and batch_id of each. They count as ingested in
+    ascending batch-id order, or ``newest_first``. ``now`` is the time of all of them,
+    or a column of ``batches`` that gives each its own.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake, landing, batches: DataFrame, now: datetime | Column, newest_first: bool = False):
+        self.spark = spark
+        self.lake = lake
+        self.landing = landing
+        self.batches = batches
+        self.now = now
+        self.newest_first = newest_first
+
+    def prepare(self) -> DataFrame:
+        """Type and classify the lines and stage the new events; writes nothing to Silver,
+        the quarantine or the audit log. Returns the staged rows."""
+        spark, lake = self.spark, self.lake
+        change_silver(spark, lake)
+        lines = self.landing.lines(self.batches)
+        classified = derive_event_date(classify(enforce_types(lines))).withColumn("file_batch_id", batch_id_of("source_file"))
+        # Stored, not cached: the lines of many batches would crowd the executors' memory.
+        self.classified = materialize(classified)
+        self.per_file = materialize(file_batch_counts(self.classified))
+        bad = self.per_file.filter(F.col("bronze_records") != F.col("valid_records") + F.col("invalid_records")).limit(20).collect()
+        if bad:
+            raise GateFailedError(f"check_classification failed: {[r.asDict() for r in bad]}")
+        silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
+        fresh = dedup_batch(self.classified.filter("is_valid")).join(silver.select("event_id"), "event_id", "left_anti")
+        batch = F.col("file_batch_id")
+        order = (batch.desc() if self.newest_first else batch.asc(), "event_timestamp", "line_no")
+        first = first_copy_per_event(fresh.withColumn("file_batch_id", batch_id_of("source_file")), order)
+        if isinstance(self.now, Column):
+            times = self.batches.select(F.col("path").alias("source_file"), self.now.alias("ingestion_timestamp"))
+            stamped = first.join(times, "source_file")
+        else:
+            stamped = first.withColumn("ingestion_timestamp", lit_timestamp(self.now))
+        self.new_rows = materialize(stamped.withColumn("event_date", utc_date("event_timestamp")).select(*SILVER_COLUMNS, "file_batch_id"))
+        return self.new_rows
+
+    def write(self) -> None:
+        """Append the new events, replace the batches' quarantine and add their audit rows."""
+        spark, lake = self.spark, self.lake
+        # Empty files have no lines to count, but their runs are recorded too.
+        counts = self.batches.withColumnRenamed("path", "source_file").join(self.per_file.drop("batch_id"), "source_file", "left").na.fill(0)
+        append_silver(self.new_rows, lake.silver)
+        rejected = self.classified.filter(~F.col("is_valid")).withColumn("quarantine_batch", F.col("file_batch_id"))
+        old = scan_quarantine(spark, lake.quarantine).join(self.batches, F.col("quarantine_batch") == self.batches["batch_id"], "left_semi")
+        write_quarantine_batches(rejected, lake.quarantine, emptied=materialize(old.select("quarantine_batch").distinct()))
+        append_audit(audit_record(counts, self.now), lake.audit, lake.audit_table)
+
+
 def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) -> DataFrame:
     """Ingest every discovered batch in one bulk job, as if one by one in
     ascending batch-id order.
@@ -146,27 +200,8 @@ def backfill_batches(spark: SparkSession, lake: Lake, landing, now: datetime) ->
     no duplicates: ids already in Silver are skipped. Returns the Silver rows
     this run appended, each with the ``file_batch_id`` that brought it.
     """
-    change_silver(spark, lake)
     discovered = discover_batches(landing.listing(), landing.prefix)
-    lines = landing.lines(discovered)
-    classified = derive_event_date(classify(enforce_types(lines))).withColumn("file_batch_id", batch_id_of("source_file"))
-    # Stored, not cached: the lines of many batches would crowd the executors' memory.
-    classified = materialize(classified)
-    per_file = materialize(file_batch_counts(classified))
-    bad = per_file.filter(F.col("bronze_records") != F.col("valid_records") + F.col("invalid_records")).limit(20).collect()
-    if bad:
-        raise GateFailedError(f"check_classification failed: {[r.asDict() for r in bad]}")
-    silver = scan_partitioned_parquet(spark, lake.silver, SILVER_SCHEMA)
-    fresh = dedup_batch(classified.filter("is_valid")).join(silver.select("event_id"), "event_id", "left_anti")
-    first = first_copy_per_event(fresh.withColumn("file_batch_id", batch_id_of("source_file")))
-    stamped = first.withColumns({"ingestion_timestamp": lit_timestamp(now), "event_date": utc_date("event_timestamp")})
-    new_rows = materialize(stamped.select(*SILVER_COLUMNS, "file_batch_id"))
-    # Empty files have no lines to count, but their runs are recorded too.
-    files_seen = discovered.select(F.col("path").alias("source_file"), "batch_id")
-    counts = files_seen.join(per_file.drop("batch_id"), "source_file", "left").na.fill(0)
-    append_silver(new_rows, lake.silver)
-    rejected = classified.filter(~F.col("is_valid")).withColumn("quarantine_batch", F.col("file_batch_id"))
-    old = scan_quarantine(spark, lake.quarantine).join(discovered, F.col("quarantine_batch") == discovered["batch_id"], "left_semi")
-    write_quarantine_batches(rejected, lake.quarantine, emptied=materialize(old.select("quarantine_batch").distinct()))
-    append_audit(audit_record(counts, now), lake.audit, lake.audit_table)
+    run = BulkIngest(spark, lake, landing, discovered.select("path", "batch_id"), now)
+    new_rows = run.prepare()
+    run.write()
     return new_rows

@@ -10,6 +10,7 @@ without opening an attempt.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +27,12 @@ from tidemark.operators.ledger import (
     parse_batch_path,
     pending_batches,
 )
-from tidemark.operators.metrics import gold_totals
-from tidemark.plans.attempts import close_attempt, current_attempts, open_attempt
-from tidemark.plans.gold import update_gold, verify_gold
-from tidemark.plans.ingest import IngestRun
+from tidemark.operators.metrics import gold_totals, zone_partials
+from tidemark.plans.attempts import close_attempt, close_attempts, current_attempts, open_attempt, open_attempts
+from tidemark.plans.gold import refresh_gold, update_gold, verify_gold
+from tidemark.plans.ingest import BulkIngest, IngestRun
 from tidemark.session import at_once
-from tidemark.sources.catalog import register_dates, scan_serving_table
+from tidemark.sources.catalog import register_dates, register_partitions, scan_serving_table
 from tidemark.sources.logs import read_log
 
 OUTCOME_SCHEMA = T.StructType(
@@ -45,6 +46,11 @@ OUTCOME_SCHEMA = T.StructType(
 
 ORDER_SCHEMA = "batch_id string, status string, run_order int"
 
+# Path, batch id and time of a run.
+Run = tuple[str, str, datetime]
+
+log = logging.getLogger(__name__)
+
 
 class LedgerUpdateError(RuntimeError):
     """Recording an attempt's outcome failed."""
@@ -119,18 +125,57 @@ def _recorded_run(spark: SparkSession, lake: Lake, landing, path: str, batch_id:
     return batch_id, status, reason
 
 
+def _recorded_bulk(spark: SparkSession, lake: Lake, landing, runs: list[Run]) -> list[tuple[str, str]]:
+    """Take many batches through one ingest and one update of Gold, with an attempt for each.
+
+    Whatever is wrong with a batch shows before anything is written or recorded. The
+    runs are then halved until that batch runs alone, and the first failure ends them.
+    Returns (batch id, status) of the batches that ran.
+    """
+    if len(runs) == 1:
+        return [_recorded_run(spark, lake, landing, *runs[0])[:2]]
+    batches = spark.createDataFrame(runs, "path string, batch_id string, now timestamp")
+    ingest = BulkIngest(spark, lake, landing, batches, F.col("now"), newest_first=True)
+    try:
+        # Gold's sums fail for a value that is too large for them.
+        zone_partials(ingest.prepare()).write.format("noop").mode("overwrite").save()
+    except Exception as e:
+        log.warning("%d batches cannot be ingested together: %s", len(runs), e)
+        half = len(runs) // 2
+        done = _recorded_bulk(spark, lake, landing, runs[:half])
+        return done if done[-1][1] != "SUCCESS" else done + _recorded_bulk(spark, lake, landing, runs[half:])
+    attempts = open_attempts(batches, lake, F.col("now"))
+    status, reason, failure = "SUCCESS", None, None
+    try:
+        ingest.write()
+        register_partitions(spark, lake.silver_table, lake.silver, SILVER_SCHEMA)
+        refresh_gold(spark, lake)
+        require(check_audit(batches, read_audit(spark, lake)), "check_audit")
+        require(check_gold(gold_totals(scan_serving_table(spark, lake.gold_table))), "check_gold")
+        verify_gold(spark, lake)
+    except Exception as e:
+        status, reason, failure = "FAILED", f"{type(e).__name__}: {e}"[:MAX_REASON_CHARS], e
+    outcomes = attempts.select("attempt_id", F.lit(status).alias("status"), F.lit(reason).cast("string").alias("failure_reason"))
+    try:
+        close_attempts(spark, lake, outcomes, F.col("started_at"))
+    except Exception as close_error:
+        raise LedgerUpdateError(f"recording {status} of {len(runs)} batches failed: {close_error}") from (failure or close_error)
+    return [(batch_id, status) for _, batch_id, _ in runs]
+
+
 def process_until_idle(spark: SparkSession, lake: Lake, landing, start: datetime, step: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Process the newest pending batch again and again until none is pending.
+    """Process all pending batches, as if the newest one again and again until none is pending.
 
-    The ledger is asked once for all batches that are pending, and again after
-    those, for batches that landed meanwhile. Each run gets a later clock. Stops at
-    the first failed run and reports it. Returns (batch_id, status, run_order).
+    The newest runs alone, which shows that Gold can be built and checked; the others
+    share their Spark jobs, so that the time grows with their lines and not with
+    their number. The ledger is asked again after those, for batches that landed
+    meanwhile. Each run gets a later clock. Stops at the first failed run and reports
+    it. Returns (batch_id, status, run_order).
     """
-    results: list[tuple[str, str, int]] = []
-    while waiting := pending_paths(spark, lake, landing):
-        for path, batch_id in waiting:
-            _, status, _ = _recorded_run(spark, lake, landing, path, batch_id, start + step * len(results))
-            results.append((batch_id, status, len(results) + 1))
-            if status != "SUCCESS":
-                return spark.createDataFrame(results, ORDER_SCHEMA)
-    return spark.createDataFrame(results, ORDER_SCHEMA)
+    done: list[tuple[str, str]] = []
+    while (not done or done[-1][1] == "SUCCESS") and (waiting := pending_paths(spark, lake, landing)):
+        runs = [(path, batch_id, start + step * (len(done) + i)) for i, (path, batch_id) in enumerate(waiting)]
+        for some in (runs[:1], runs[1:]):
+            if some and (not done or done[-1][1] == "SUCCESS"):
+                done += _recorded_bulk(spark, lake, landing, some)
+    return spark.createDataFrame([(*run, i) for i, run in enumerate(done, 1)], ORDER_SCHEMA)
