@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tidemark.model import AUDIT_SCHEMA, RAW_LINE_SCHEMA, SILVER_SCHEMA, Lake
+from tidemark.model import ATTEMPT_SCHEMA, AUDIT_SCHEMA, RAW_LINE_SCHEMA, SILVER_SCHEMA, Lake
 from tidemark.operators import ledger, quality
 from tidemark.plans import attempts as attempt_log
 from tidemark.plans import ingest, process
@@ -247,3 +247,12 @@ def test_processing_stops_at_the_first_batch_that_fails(spark, scratch):
     assert [(r.batch_id[6:], r.status) for r in done] == [(b, "SUCCESS") for b in BATCH_TIMES[:1:-1]] + [(BATCH_TIMES[1], "FAILED")]
     attempts = attempt_log.current_attempts(spark, lake).collect()
     assert sorted((r.batch_id, r.status) for r in attempts) == sorted((r.batch_id, r.status) for r in done)
+
+
+def test_a_failure_dated_later_does_not_run_its_batch_twice(spark, scratch):
+    lake = Lake.at(scratch, "datedlater_")
+    batch = f"batch_{BATCH_TIMES[4]}"
+    failed = [("a", batch, "FAILED", NOW + timedelta(days=1), NOW + timedelta(days=1), "made up")]
+    attempt_log.seed_attempts(spark.createDataFrame(failed, ATTEMPT_SCHEMA), lake)
+    done = process.process_until_idle(spark, lake, small_landing(spark, ["9"] * 5), NOW).collect()
+    assert [r.batch_id for r in done] == [f"batch_{b}" for b in reversed(BATCH_TIMES)]

@@ -11,7 +11,7 @@ without opening an attempt.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,9 +169,14 @@ def process_until_idle(spark: SparkSession, lake: Lake, landing, start: datetime
     The newest runs alone, which shows that Gold can be built and checked; the others
     share their Spark jobs, so that the time grows with their lines and not with
     their number. The ledger is asked again after those, for batches that landed
-    meanwhile. Each run gets a later clock. Stops at the first failed run and reports
-    it. Returns (batch_id, status, run_order).
+    meanwhile. Each run gets a later clock, later also than every recorded attempt, or a
+    failure dated after it would keep its batch pending. Stops at the first failed run
+    and reports it. Returns (batch_id, status, run_order).
     """
+    start = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
+    newest = current_attempts(spark, lake).agg(F.unix_micros(F.max("started_at"))).first()[0]
+    if newest is not None:
+        start = max(start, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=newest) + step)
     done: list[tuple[str, str]] = []
     while (not done or done[-1][1] == "SUCCESS") and (waiting := pending_paths(spark, lake, landing)):
         runs = [(path, batch_id, start + step * (len(done) + i)) for i, (path, batch_id) in enumerate(waiting)]
