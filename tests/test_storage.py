@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.model import EVENT_FIELDS, QUARANTINE_FILE_SCHEMA, SILVER_SCHEMA
-from tidemark.sources import catalog, jsonl, parquet
+from tidemark.sources import catalog, files, jsonl, parquet
 from tidemark.tables import Tables
 
 
@@ -65,6 +65,22 @@ def test_landing_round_trip(spark, scratch):
     assert te.select(*cols).exceptAll(back.select(*cols)).count() == 0
 
 
+def test_landing_looks_at_no_folder_of_a_single_file(spark, scratch, monkeypatch):
+    listed = []
+    monkeypatch.setattr(files, "children", lambda _, folder: listed.append(folder) or [])
+    names = ["batch_20260101_000000.jsonl", "b 1%2=é.jsonl", "c%20.jsonl"]
+    for last in (3, 2):
+        rows = [(f"in/{n}", i, f"{n} {i}") for n in names for i in range(last, 0, -1)]
+        raw = spark.createDataFrame(rows, "source_file string, line_no int, raw_line string")
+        landed = jsonl.land_jsonl_batches(raw.select("*", *[F.lit(None).cast("string").alias(f) for f in EVENT_FIELDS]), f"{scratch}/land here")
+        assert {(r.path, r.events) for r in landed.collect()} == {(f"{scratch}/land here/{n}", last) for n in names}
+        assert sorted(n for n in os.listdir(f"{scratch}/land here") if not n.startswith(".")) == sorted(names)
+        for n in names:
+            with open(f"{scratch}/land here/{n}") as f:
+                assert f.read().splitlines() == [f"{n} {i}" for i in range(1, last + 1)]
+    assert listed == []
+
+
 def test_missing_folder_reads_empty_but_other_errors_raise(spark, scratch):
     assert parquet.scan_partitioned_parquet(spark, f"{scratch}/nope", SILVER_SCHEMA).count() == 0
     write(f"{scratch}/broken/part-0.parquet", b"not parquet at all")
